@@ -73,6 +73,13 @@ def index_categories(cohort: DataFrame, columns=CATEGORY_COLUMNS) -> DataFrame:
     return counts.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
 
 
+def _set_at(idx: F.Column):
+    """Element function putting 1.0 at position ``idx`` of an array of zeros."""
+    def put(x, i):
+        return F.when(i == idx, F.lit(1.0)).otherwise(F.lit(0.0))
+    return put
+
+
 def one_hot_vectors(cohort: DataFrame, indexes: DataFrame, columns=CATEGORY_COLUMNS,
                     names=("sex_vec", "treatment_vec", "age_group_vec")) -> DataFrame:
     """Per distinct cohort row, one-hot arrays that drop the last category.
@@ -93,8 +100,6 @@ def one_hot_vectors(cohort: DataFrame, indexes: DataFrame, columns=CATEGORY_COLU
         out = out.join(F.broadcast(lookup), F.col(col) == F.col(f"_v_{col}"), "left")
     vecs = []
     for col, name in zip(columns, names):
-        idx = F.col(f"_i_{col}")
         zeros = F.array_repeat(F.lit(0.0), F.greatest(F.col(f"_k_{col}") - 1, F.lit(0)).cast("int"))
-        vecs.append(F.transform(zeros, lambda x, i, idx=idx: F.when(i == idx, F.lit(1.0))
-                                .otherwise(F.lit(0.0))).alias(name))
+        vecs.append(F.transform(zeros, _set_at(F.col(f"_i_{col}"))).alias(name))
     return out.select(spec.SUBJECT_ID, spec.USER_ID, *vecs)

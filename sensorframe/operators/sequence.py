@@ -95,3 +95,16 @@ def index_series(df: DataFrame, keys: Sequence[str], ts: str, lags: Sequence[str
 def assign_chunks(df: DataFrame, size: int, rank: str = "rank", out: str = "Chunk") -> DataFrame:
     """Fixed-count chunks ``floor(rank / size)``; rank starts at 1, so chunk 0 has size - 1 rows."""
     return df.withColumn(out, F.floor(F.col(rank) / F.lit(size)).cast("int"))
+
+
+def attach_per_series(df: DataFrame, keys: Sequence[str], ts: str, stats: DataFrame) -> DataFrame:
+    """Attach per-series columns of ``stats`` (one row per key) to every row.
+
+    The stats go first onto the distinct (key, day) pairs and reach the rows
+    through an equi-join on (key, day), so a long series is spread over many
+    join partitions instead of one.
+    """
+    keys = list(keys)
+    d = df.withColumn(DAY, F.date_trunc("day", F.col(ts)))
+    days = d.select(*keys, DAY).distinct().join(stats, keys, "left")
+    return d.join(days, [*keys, DAY], "left").drop(DAY)

@@ -14,11 +14,12 @@ def write_keyed_parquet(df: DataFrame, path: str, keys: Sequence[str],
                         partition_by: Sequence[str] = ()) -> None:
     """Write a table clustered by its key.
 
-    Rows of one key land in the same file, sorted by ``order``, so a later
-    per-key scan reads few files and a per-key window finds its rows sorted.
-    ``mode`` is Spark's save mode: overwrite, append or error.
+    Rows are range-partitioned on (key, order) and sorted within files, so a
+    key's rows lie in few, contiguous files; a very long series is split by
+    time across several tasks instead of landing in one.  ``mode`` is Spark's
+    save mode: overwrite, append or error.
     """
-    out = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    out = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -10,7 +10,10 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = pd.DataFrame(index=range(len(df)))
     for c in df.columns:
         s = df[c].reset_index(drop=True)
-        if pd.api.types.is_datetime64_any_dtype(s):
+        if s.dtype == object and s.dropna().map(lambda x: isinstance(x, (list, tuple, np.ndarray))).all() \
+                and s.notna().any():
+            s = s.map(lambda x: None if x is None else tuple(round(float(v), 9) for v in x))
+        elif pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             s = s.astype("datetime64[ns]")
