@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorframe.operators.clean import minute_readings
+from sensorframe.session import use_utc
 from sensorframe.sources.readers import read_cohort, read_raw_export, read_table, table_path
 
 RAW = "glucose_records"
@@ -16,11 +17,13 @@ MESSAGES = "insight_messages"
 
 def raw_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """The device export under its declared schema."""
+    use_utc(spark)
     return read_raw_export(spark, table_path(source_dir, RAW))
 
 
 def cohort(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cohort under its declared schema."""
+    use_utc(spark)
     return read_cohort(spark, table_path(source_dir, COHORT))
 
 
@@ -30,4 +33,6 @@ def readings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A named source table with the schema stored in its files."""
+    use_utc(spark)
     return read_table(spark, source_dir, name)

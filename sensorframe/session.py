@@ -62,3 +62,9 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, so that runs never share outputs."""
     return work_dir(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def use_utc(spark: SparkSession) -> None:
+    """Read dates and clock times of timestamps in UTC, as the jobs define them."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -1,0 +1 @@
+"""Continuous versions of the ingest and request-apply jobs (Structured Streaming)."""
