@@ -1,0 +1,105 @@
+"""Fitted tree ensembles as tables.
+
+A saved tree model stores one row per node (``treeID`` and ``nodeData``), with
+node ids in pre-order, so a tree's leaves from left to right are its leaf
+nodes in id order; that is the leaf index a model's ``leafCol`` reports.
+From the node table we derive, once per model:
+
+* leaf values, so a row's margin for any prefix of the trees is a join of its
+  leaf indices against a small table;
+* per-leaf path contributions: walking from the root to a leaf, each step's
+  change in node value is credited to the feature split on, and the root
+  value is the bias; summed over trees, bias plus contributions equal the
+  margin;
+* split gains per feature.
+
+These tables are bounded by the model's size (trees x nodes), not by data.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+
+def node_table(spark: SparkSession, model_path: str) -> DataFrame:
+    """One row per node: tree, id, value, gain, count, children, split feature, leaf index."""
+    data = spark.read.parquet(f"{model_path.rstrip('/')}/data")
+    nodes = data.select(
+        F.col("treeID").alias("tree"),
+        F.col("nodeData.id").alias("node"),
+        F.col("nodeData.prediction").alias("value"),
+        F.col("nodeData.gain").alias("gain"),
+        F.col("nodeData.rawCount").alias("count"),
+        F.col("nodeData.leftChild").alias("left"),
+        F.col("nodeData.rightChild").alias("right"),
+        F.col("nodeData.split.featureIndex").alias("feature"),
+    ).withColumn("is_leaf", F.col("left") < 0)
+    leaf_rank = F.row_number().over(Window.partitionBy("tree", "is_leaf").orderBy("node")) - 1
+    return nodes.withColumn("leaf", F.when(F.col("is_leaf"), leaf_rank.cast("int")))
+
+
+def tree_weights(spark: SparkSession, model_path: str) -> DataFrame:
+    """Weight of each tree of a boosted model (all 1.0 for a forest)."""
+    meta = spark.read.parquet(f"{model_path.rstrip('/')}/treesMetadata")
+    return meta.select(F.col("_1").alias("tree"), F.col("_3").alias("weight"))
+
+
+def leaf_values(nodes: DataFrame, weights: DataFrame) -> DataFrame:
+    """(tree, leaf, weighted value) of every leaf."""
+    return nodes.where("is_leaf").join(weights, "tree").select(
+        "tree", "leaf", (F.col("value") * F.col("weight")).alias("wvalue"))
+
+
+def path_contributions(nodes: DataFrame, weights: DataFrame, max_depth: int = 30) -> DataFrame:
+    """(tree, leaf, feature, contribution) along each leaf's root path, weighted.
+
+    Feature -1 holds the bias (the root value).  Built by walking parent links
+    upward, one join per tree level, over the node table.
+    """
+    edges = nodes.where(~F.col("is_leaf")).select(
+        "tree", F.col("node").alias("parent"), F.col("feature").alias("pfeature"),
+        F.col("value").alias("pvalue"), F.explode(F.array("left", "right")).alias("node"))
+    leaves = nodes.where("is_leaf").select("tree", "leaf", "node", "value")
+    steps = []
+    cur = leaves.select("tree", "leaf", "node", "value")
+    for _ in range(max_depth):
+        step = cur.join(edges, ["tree", "node"], "inner")
+        steps.append(step.select("tree", "leaf", F.col("pfeature").alias("feature"),
+                                 (F.col("value") - F.col("pvalue")).alias("delta")))
+        cur = step.select("tree", "leaf", F.col("parent").alias("node"), F.col("pvalue").alias("value"))
+    roots = nodes.where(F.col("node") == 0).select("tree", F.col("value").alias("root"))
+    bias = leaves.join(roots, "tree").select("tree", "leaf", F.lit(-1).alias("feature"),
+                                             F.col("root").alias("delta"))
+    path = bias
+    for s in steps:
+        path = path.unionByName(s)
+    return (
+        path.join(weights, "tree")
+        .groupBy("tree", "leaf", "feature")
+        .agg(F.sum(F.col("delta") * F.col("weight")).alias("contribution"))
+    )
+
+
+def split_gains(nodes: DataFrame) -> DataFrame:
+    """(tree, feature, gain) of every split node; gain is the loss reduction
+    ``gain * count`` (impurity decrease times rows reaching the node)."""
+    return nodes.where(~F.col("is_leaf")).select(
+        "tree", "feature", (F.col("gain") * F.col("count")).alias("gain"))
+
+
+def leaf_indices(scored: DataFrame, leaf_col: str, keys: list[str]) -> DataFrame:
+    """(keys, tree, leaf) from a model output with ``leafCol`` set."""
+    return scored.select(*keys, F.posexplode(vector_to_array(leaf_col)).alias("tree", "leaf")).withColumn(
+        "leaf", F.col("leaf").cast("int"))
+
+
+def stored_contributions(spark: SparkSession, model_path: str, max_depth: int) -> DataFrame:
+    """The per-leaf path contribution table of a saved model, computed once and stored beside it."""
+    from sensorframe.sources.sinks import is_complete
+    path = f"{model_path.rstrip('/')}-contributions"
+    if not is_complete(spark, path):
+        nodes = node_table(spark, model_path)
+        path_contributions(nodes, tree_weights(spark, model_path), max_depth).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

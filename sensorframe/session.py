@@ -24,6 +24,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf)
     """A session with the recommended settings, for local runs and tests."""
     builder = SparkSession.builder.master(master).config("spark.ui.enabled", "false")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = builder.config("spark.driver.memory", conf.pop("spark.driver.memory", "8g"))
     for k, v in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
@@ -41,21 +42,19 @@ def _conf(spark: SparkSession, key: str):
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint folder.
 
-    The folder comes from ``spark.checkpoint.dir``.  Only a local session
-    without that setting gets a fresh temporary folder of its own, which is
-    then recorded in the session so that later calls agree.
+    The folder is ``spark.checkpoint.dir``, else the context's checkpoint
+    folder.  Only a local session with neither gets a fresh temporary folder,
+    registered as its checkpoint folder so that later calls agree; a cluster
+    session without a shared folder is an error.
     """
-    root = _conf(spark, CHECKPOINT_CONF)
+    root = _conf(spark, CHECKPOINT_CONF) or spark.sparkContext.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; a cluster run needs a shared folder for its tables"
             )
-        root = tempfile.mkdtemp(prefix="sensorframe-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd-checkpoints")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sensorframe-"))
+        root = spark.sparkContext.getCheckpointDir()
     return "/".join([root.rstrip("/"), *parts])
 
 

@@ -25,9 +25,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", 8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="sensorframe-test-"))
+    session = build_session("local[8]", 8, **{"spark.checkpoint.dir": tempfile.mkdtemp(prefix="sensorframe-test-")})
     yield session
 
 
