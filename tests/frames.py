@@ -6,14 +6,30 @@ import numpy as np
 import pandas as pd
 
 
+def _is_array_column(s: pd.Series) -> bool:
+    return s.dtype == object and s.notna().any() and \
+        s.dropna().map(lambda x: isinstance(x, (list, tuple, np.ndarray))).all()
+
+
+def _expand_arrays(df: pd.DataFrame) -> pd.DataFrame:
+    """Array columns become one float column per position, compared with tolerance."""
+    out = {}
+    for c in df.columns:
+        s = df[c].reset_index(drop=True)
+        if _is_array_column(s):
+            width = int(s.dropna().map(len).max())
+            for i in range(width):
+                out[f"{c}[{i}]"] = s.map(lambda x, i=i: float(x[i]) if x is not None and len(x) > i else np.nan)
+        else:
+            out[c] = s
+    return pd.DataFrame(out)
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = pd.DataFrame(index=range(len(df)))
     for c in df.columns:
         s = df[c].reset_index(drop=True)
-        if s.dtype == object and s.dropna().map(lambda x: isinstance(x, (list, tuple, np.ndarray))).all() \
-                and s.notna().any():
-            s = s.map(lambda x: None if x is None else tuple(round(float(v), 9) for v in x))
-        elif pd.api.types.is_datetime64_any_dtype(s):
+        if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             s = s.astype("datetime64[ns]")
@@ -34,8 +50,10 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, ordered: b
     assert sorted(actual.columns) == sorted(expected.columns), (list(actual.columns), list(expected.columns))
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     cols = list(expected.columns)
-    a = _normalise(actual[cols])
-    e = _normalise(expected[cols])
+    a = _normalise(_expand_arrays(actual[cols]))
+    e = _normalise(_expand_arrays(expected[cols]))
+    assert list(a.columns) == list(e.columns), (list(a.columns), list(e.columns))
+    cols = list(e.columns)
     if not ordered:
         a = a.sort_values(cols, na_position="first", kind="mergesort").reset_index(drop=True)
         e = e.sort_values(cols, na_position="first", kind="mergesort").reset_index(drop=True)
