@@ -13,7 +13,7 @@ S, T, V, C = spec.SUBJECT, spec.TIME, spec.VALUE, spec.CHUNK
 
 
 def _reading_chunks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return chunks.chunk_features(tables.readings(spark, source_dir), [S], T, V, spec.CHUNK_SIZE)
+    return chunks.chunk_features(tables.readings(spark, source_dir, staged=True), [S], T, V, spec.CHUNK_SIZE)
 
 
 def chunk_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -38,17 +38,17 @@ def chunk_permutation_entropy(spark: SparkSession, source_dir: str) -> DataFrame
 
 def chunk_time_in_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly (12-reading) time in range per subject."""
-    return chunks.chunk_time_in_range(tables.readings(spark, source_dir), [S], T, V, spec.HOURLY_CHUNK)
+    return chunks.chunk_time_in_range(tables.readings(spark, source_dir, staged=True), [S], T, V, spec.HOURLY_CHUNK)
 
 
 def lag_features(spark: SparkSession, source_dir: str, k: int = 2) -> DataFrame:
     """Per reading, the values and hourly statistics of the k readings before it."""
-    return chunks.lag_features(tables.readings(spark, source_dir), k, [S], T, V, spec.HOURLY_CHUNK)
+    return chunks.lag_features(tables.readings(spark, source_dir, staged=True), k, [S], T, V, spec.HOURLY_CHUNK)
 
 
 def night_variability(spark: SparkSession, source_dir: str) -> DataFrame:
     """Night-time Poincare variability per subject and calendar month."""
-    return chunks.night_poincare(tables.readings(spark, source_dir), S, T, V)
+    return chunks.night_poincare(tables.readings(spark, source_dir, staged=True), S, T, V)
 
 
 def resample_first(spark: SparkSession, source_dir: str) -> DataFrame:

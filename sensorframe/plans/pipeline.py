@@ -83,13 +83,15 @@ def model_vectors(features: DataFrame, fill: float | None = None) -> DataFrame:
 class FeaturePipeline:
     """Runs the pipeline over one folder of source tables.
 
-    ``stored=True`` writes the split and filled tables under ``root`` and reads
-    them back, as the batch flow does; otherwise every stage stays one lazy
-    plan.
+    ``stored=True`` (the default) writes the split and filled tables under
+    ``root`` and reads them back: both feed several consumers (the gap fill
+    reads the splits three times, flags and chunks read the filled series
+    twice), so storing them keeps each raw scan to one and cuts lineage.
+    ``stored=False`` keeps every stage in one lazy plan.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None,
-                 stored: bool = False):
+                 stored: bool = True):
         self.spark = spark
         self.source_dir = source_dir
         self.stored = stored

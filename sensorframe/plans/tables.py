@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorframe.operators.clean import minute_readings
-from sensorframe.session import use_utc
+from sensorframe.session import run_dir, use_utc
+from sensorframe.sources import sinks
 from sensorframe.sources.readers import read_cohort, read_raw_export, read_table, table_path
 
 RAW = "glucose_records"
@@ -27,9 +28,16 @@ def cohort(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_cohort(spark, table_path(source_dir, COHORT))
 
 
-def readings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean per-minute readings: one row per (PatientId, minute), smallest Value."""
-    return minute_readings(raw_export(spark, source_dir))
+def readings(spark: SparkSession, source_dir: str, staged: bool = False) -> DataFrame:
+    """Clean per-minute readings: one row per (PatientId, minute), smallest Value.
+
+    ``staged`` stores them once under the work folder, for jobs that use them
+    more than once.
+    """
+    r = minute_readings(raw_export(spark, source_dir))
+    if staged:
+        return sinks.stage(r, run_dir(spark, "readings"))
+    return r
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

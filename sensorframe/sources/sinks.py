@@ -68,3 +68,15 @@ def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
         else:
             df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate table and continue from the stored copy.
+
+    Used where a plan fans out (several consumers of one expensive input):
+    the input is computed once instead of once per consumer, and the stored
+    copy cuts the lineage, so a lost executor recomputes from it rather than
+    from the raw export.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
