@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sensorframe import spec
 from sensorframe.functions import unmap_label
-from sensorframe.models import metrics, trees
+from sensorframe.models import explain, metrics
 from sensorframe.models import training as tr
 from sensorframe.models.stages import SubjectScaler
 from sensorframe.plans import pipeline, tables
@@ -69,18 +69,6 @@ def final_classifier(spark: SparkSession, source_dir: str) -> PipelineModel:
                         lambda: tr.fit_model(fit, "boosted_trees", "classification"))
 
 
-def class_tree_paths(spark: SparkSession, model: PipelineModel, root: str) -> list[str]:
-    """Store each per-class boosted model on its own and return the paths."""
-    gbts = [s for s in model.stages if s.__class__.__name__ == "GBTClassificationModel"]
-    paths = []
-    for c, m in enumerate(gbts):
-        path = f"{root}/trees/c{c}"
-        if not sinks.is_complete(spark, f"{path}/data"):
-            m.write().overwrite().save(path)
-        paths.append(path)
-    return paths
-
-
 # --- single models -------------------------------------------------------
 
 def _regress(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -300,11 +288,8 @@ def feature_importance_report(spark: SparkSession, source_dir: str) -> DataFrame
     """Features of the final classifier by mean split gain over all trees of all classes."""
     model = final_classifier(spark, source_dir)
     root = model_dir(spark, source_dir, "classification", "boosted_final")
-    gains = None
-    for path in class_tree_paths(spark, model, root):
-        g = trees.split_gains(trees.node_table(spark, path))
-        gains = g if gains is None else gains.unionByName(g)
-    report = gains.groupBy("feature").agg(F.avg("gain").alias("gain")).join(
+    gains = explain.mean_split_gain(spark, model, root)
+    report = gains.join(
         F.broadcast(_feature_names(spark)), "feature").select(F.col("name").alias("Feature"), "gain")
     report = report.orderBy(F.desc("gain"), F.asc("Feature"))
     sinks.write_report_csv(report, run_dir(spark, "feature-importance"), ["Feature", "Accuracy Gain"])
@@ -313,32 +298,8 @@ def feature_importance_report(spark: SparkSession, source_dir: str) -> DataFrame
 
 def _contributions(spark: SparkSession, source_dir: str, model: PipelineModel,
                    rows: DataFrame, keep: DataFrame | None = None) -> DataFrame:
-    """Per scored row, class and feature: the summed path contribution (feature -1 is the bias).
-
-    All ``rows`` are transformed (scaling needs whole groups); ``keep``
-    optionally restricts the explained rows to its keys afterwards.
-    """
     root = model_dir(spark, source_dir, "classification", "boosted_final")
-    paths = class_tree_paths(spark, model, root)
-    gbts = [s for s in model.stages if s.__class__.__name__ == "GBTClassificationModel"]
-    for c, m in enumerate(gbts):
-        m.setLeafCol(f"_leaf{c}")
-    try:
-        scored = model.transform(rows)
-        if keep is not None:
-            scored = scored.join(keep, tr.ROW_KEY, "left_semi")
-        scored = scored.persist()
-        out = None
-        for c, path in enumerate(paths):
-            contrib = trees.stored_contributions(spark, path, tr.FINAL_DEPTH)
-            leaves = trees.leaf_indices(scored, f"_leaf{c}", tr.ROW_KEY)
-            per_row = leaves.join(F.broadcast(contrib), ["tree", "leaf"]).groupBy(*tr.ROW_KEY, "feature").agg(
-                F.sum("contribution").alias("contribution")).withColumn("cls", F.lit(c))
-            out = per_row if out is None else out.unionByName(per_row)
-        return out
-    finally:
-        for m in gbts:
-            m.setLeafCol("")
+    return explain.contributions(spark, model, rows, root, tr.ROW_KEY, tr.FINAL_DEPTH, keep)
 
 
 def prediction_contributions(spark: SparkSession, source_dir: str) -> DataFrame:
