@@ -45,16 +45,20 @@ def sample_entropy(x, m: int = ORDER, r_factor: float = 0.2, min_points: int = s
     if n < min_points or n <= m:
         return None
     r = r_factor * x.std()
-    templates = np.lib.stride_tricks.sliding_window_view(x, m + 1)[: n - m]
-    diff = np.abs(templates[:, None, :] - templates[None, :, :])
-    head = diff[:, :, :m].max(axis=2)
-    full = np.maximum(head, diff[:, :, m])
-    upper = np.triu_indices(n - m, 1)
-    b = int(np.count_nonzero(head[upper] <= r))
-    a = int(np.count_nonzero(full[upper] <= r))
+    starts = n - m
+    # Chebyshev distance between templates, built one offset at a time.
+    head = np.zeros((starts, starts))
+    for k in range(m):
+        xk = x[k:k + starts]
+        np.maximum(head, np.abs(xk[:, None] - xk[None, :]), out=head)
+    last = x[m:m + starts]
+    full = np.maximum(head, np.abs(last[:, None] - last[None, :]))
+    # Matrices are symmetric with a zero diagonal: pairs i < j are half the off-diagonal matches.
+    b = (int(np.count_nonzero(head <= r)) - starts) // 2
+    a = (int(np.count_nonzero(full <= r)) - starts) // 2
     if a == 0 or b == 0:
         return None
-    return -math.log(a / b)
+    return 0.0 if a == b else -math.log(a / b)
 
 
 def permutation_entropy(x, m: int = ORDER, min_points: int = spec.MIN_ENTROPY_POINTS):

@@ -112,7 +112,7 @@ class FeaturePipeline:
     def filled(self) -> DataFrame:
         df = filled_series(self.splits())
         if self.stored:
-            sinks.write_keyed_parquet(df, f"{self.root}/filled", [ID], [T], partition_by=[SPLIT])
+            df.write.mode("overwrite").partitionBy(SPLIT).parquet(f"{self.root}/filled")
             return self.spark.read.parquet(f"{self.root}/filled").select(T, ID, SPLIT, V, spec.FILLED)
         return df
 
