@@ -329,8 +329,8 @@ def _latest_scored(spark: SparkSession, source_dir: str):
     model = _history_model(final_classifier(spark, source_dir))
     feats = tr.with_label(features(spark, source_dir), "classification")
     scored = tr.score(model, feats, "boosted")
-    w = Window.partitionBy(ID).orderBy(F.desc(C), _split_order().desc())
-    latest = scored.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+    order = F.struct(F.col(C), _split_order())
+    latest = scored.groupBy(ID).agg(F.max_by(F.struct(*scored.columns), order).alias("_l")).select("_l.*")
     p = F.try_element_at("probability", F.col("prediction") + 1)
     return model, latest.select(
         *tr.ROW_KEY, unmap_label("prediction").alias("predicted_class"), F.col("prediction").alias("_cls"),
