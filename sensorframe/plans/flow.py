@@ -27,7 +27,7 @@ def run_configured_flow(spark: SparkSession, source_dir: str, config: dict | Non
     cfg = {**DEFAULT_CONFIG, **(config or {})}
     log = []
     if cfg["ingest"]:
-        splits = FeaturePipeline(spark, source_dir, root=run_dir(spark, "flow"), stored=True).splits()
+        splits = FeaturePipeline(spark, source_dir, root=run_dir(spark, "flow"), clustered=True).splits()
         log.append(("ingest", "rows", float(splits.count())))
     if cfg["build_features"]:
         log.append(("build_features", "rows", float(pipeline.resume_features(spark, source_dir).count())))

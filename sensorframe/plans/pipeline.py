@@ -6,7 +6,8 @@
       -> per-subject scaling -> model vector
 
 Each stage is a lazy DataFrame; stages that a job must keep are written as
-Parquet tables clustered by subject and read back, which also cuts lineage.
+Parquet tables (clustered by subject where a job publishes them) and read back,
+which also cuts lineage.
 """
 
 from __future__ import annotations
@@ -34,9 +35,17 @@ def split_readings(raw: DataFrame, cohort: DataFrame) -> DataFrame:
     return split_ops.chronological_split(numbered, [ID], T).select(ID, spec.SUBJECT, T, V, SPLIT)
 
 
-def store_splits(df: DataFrame, path: str) -> DataFrame:
-    """Write one table per split (``split=<name>`` folders), clustered by subject; reread it."""
-    sinks.write_keyed_parquet(df, path, [ID], [T], partition_by=[SPLIT])
+def store_splits(df: DataFrame, path: str, clustered: bool = True) -> DataFrame:
+    """Write one table per split (``split=<name>`` folders) and reread it.
+
+    ``clustered`` range-partitions the rows by (subject, time) first, so each
+    subject's readings sit in few sorted files; an intermediate copy that is
+    only read back whole skips that extra sampling pass.
+    """
+    if clustered:
+        sinks.write_keyed_parquet(df, path, [ID], [T], partition_by=[SPLIT])
+    else:
+        df.write.mode("overwrite").partitionBy(SPLIT).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -87,14 +96,16 @@ class FeaturePipeline:
     ``root`` and reads them back: both feed several consumers (the gap fill
     reads the splits three times, flags and chunks read the filled series
     twice), so storing them keeps each raw scan to one and cuts lineage.
-    ``stored=False`` keeps every stage in one lazy plan.
+    ``stored=False`` keeps every stage in one lazy plan.  ``clustered=True``
+    writes the split tables clustered by subject, for jobs that publish them.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None,
-                 stored: bool = True):
+                 stored: bool = True, clustered: bool = False):
         self.spark = spark
         self.source_dir = source_dir
         self.stored = stored
+        self.clustered = clustered
         self.root = root or run_dir(spark, "features")
 
     def raw(self) -> DataFrame:
@@ -106,7 +117,7 @@ class FeaturePipeline:
     def splits(self) -> DataFrame:
         df = split_readings(self.raw(), self.cohort())
         if self.stored:
-            return store_splits(df, f"{self.root}/splits")
+            return store_splits(df, f"{self.root}/splits", self.clustered)
         return df
 
     def filled(self) -> DataFrame:

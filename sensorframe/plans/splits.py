@@ -21,12 +21,12 @@ def ingest_split_readings(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The three split tables are written clustered by subject and read back.
     """
-    return FeaturePipeline(spark, source_dir, stored=True).splits().select(ID, S, T, V, SPLIT)
+    return FeaturePipeline(spark, source_dir, clustered=True).splits().select(ID, S, T, V, SPLIT)
 
 
 def trim_leading_rows(spark: SparkSession, source_dir: str, k: int = 2) -> DataFrame:
     """The train split without each subject's first k rows, written as a new train table."""
-    splits = FeaturePipeline(spark, source_dir, stored=True).splits()
+    splits = FeaturePipeline(spark, source_dir, clustered=True).splits()
     train = splits.where(F.col(SPLIT) == "train").select(ID, S, T, V)
     trimmed = split_ops.trim_leading_rows(train, [ID], T, k)
     path = run_dir(spark, "train-trimmed")
@@ -36,7 +36,7 @@ def trim_leading_rows(spark: SparkSession, source_dir: str, k: int = 2) -> DataF
 
 def fill_split_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each split series on a 5-minute grid with mean-filled gaps, stored per split."""
-    return FeaturePipeline(spark, source_dir, stored=True).filled()
+    return FeaturePipeline(spark, source_dir, clustered=True).filled()
 
 
 def flag_filled_readings(spark: SparkSession, source_dir: str) -> DataFrame:
