@@ -188,14 +188,18 @@ def grouped_cross_validation(spark: SparkSession, features: DataFrame, name: str
     prepared = Pipeline(stages=preparation_stages()).fit(data).transform(data)
     sizes = {r["fold"]: r["n"] for r in prepared.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(sizes.values())
-    rows = []
-    for k in range(folds):
+
+    def one_fold(k: int) -> tuple:
         held, fit = data.where(F.col("fold") == k), data.where(F.col("fold") != k)
         n_held = sizes.get(k, 0)
         value = None
         if n_held and total - n_held:
             value = cv_score(score(fit_model(fit, name, kind), held, model_kind), kind)
-        rows.append((name, k, n_held, total - n_held, value))
+        return (name, k, n_held, total - n_held, value)
+
+    # Folds are independent fits; their Spark jobs run side by side.
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        rows = list(pool.map(one_fold, range(folds)))
     scores = [r[4] for r in rows if r[4] is not None]
     rows.append((name, -1, None, None, sum(scores) / len(scores) if len(scores) == folds else None))
     return spark.createDataFrame(rows, CV_SCHEMA)
