@@ -48,3 +48,15 @@ def trim_leading_rows(df: DataFrame, keys: Sequence[str] = (spec.SUBJECT_ID,), t
                       k: int = 2) -> DataFrame:
     """Drop the first k rows of each series by time."""
     return index_series(df, keys, ts).where(F.col("rank") > k).drop("rank")
+
+
+def union_splits(*tables: DataFrame) -> DataFrame:
+    """Bag union of split tables by column name; a column missing on one side is NULL there.
+
+    Keep the ``split`` column when chunk numbers must stay unique, since
+    chunks restart in every split.
+    """
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t, allowMissingColumns=True)
+    return out

@@ -195,3 +195,11 @@ def test_published_confusion_matrices(spark, matrix, expected):
     cm = spark.createDataFrame(cells, "label int, prediction int, n bigint")
     m = metrics.metrics_from_confusion(cm).first()
     assert (m.accuracy, m.precision0, m.recall0, m.f1) == pytest.approx(expected, abs=1e-9)
+
+
+def test_union_splits_keeps_every_row(spark):
+    train = spark.createDataFrame([(1, "train", 0), (1, "train", 0)], "NumId bigint, split string, Chunk int")
+    val = spark.createDataFrame([(1, "val", 0, 5.0)], "NumId bigint, split string, Chunk int, x double")
+    out = split.union_splits(train, val).toPandas()
+    assert len(out) == 3
+    assert out["x"].isna().sum() == 2
