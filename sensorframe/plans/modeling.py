@@ -8,7 +8,6 @@ later jobs reload them instead of refitting.
 
 from __future__ import annotations
 
-import hashlib
 import threading
 
 from pyspark.ml import PipelineModel
@@ -29,17 +28,14 @@ MARKER = "_complete"
 _LOCK = threading.Lock()
 
 
-def _tag(source_dir: str) -> str:
-    return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 def features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored feature table of a source folder."""
     return pipeline.resume_features(spark, source_dir)
 
 
 def model_dir(spark: SparkSession, source_dir: str, kind: str, name: str) -> str:
-    return work_dir(spark, "models", _tag(source_dir), kind, name)
+    """Location of a stored model fitted on the current tables of ``source_dir``."""
+    return work_dir(spark, "models", tables.source_tag(spark, source_dir), kind, name)
 
 
 def _mark_complete(spark: SparkSession, path: str) -> None:

@@ -132,10 +132,8 @@ class FeaturePipeline:
 
 
 def stored_feature_path(spark: SparkSession, source_dir: str) -> str:
-    """Stable location of the stored feature table built from ``source_dir``."""
-    import hashlib
-    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return work_dir(spark, "feature-tables", tag)
+    """Location of the stored feature table built from the current tables of ``source_dir``."""
+    return work_dir(spark, "feature-tables", tables.source_tag(spark, source_dir))
 
 
 def resume_features(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:

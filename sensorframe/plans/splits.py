@@ -1,4 +1,8 @@
-"""Jobs of the split feature pipeline: ingest, fill, flag, chunk, features, scaling."""
+"""Jobs of the split feature pipeline: ingest, fill, flag, chunk, features, scaling.
+
+The model-input jobs (scaling, assembly, folds) read the stored feature table,
+which is built once per version of the source tables and reused.
+"""
 
 from __future__ import annotations
 
@@ -76,25 +80,25 @@ def resume_feature_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def subject_zscore(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 17 numeric features standardised within each subject and split."""
-    feats = FeaturePipeline(spark, source_dir).features()
+    feats = pipeline.resume_features(spark, source_dir)
     return pipeline.scaled_features(feats).select(ID, SPLIT, C, *spec.SCALED_FEATURES)
 
 
 def global_standard_scale(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 17 numeric features standardised over the whole table."""
-    feats = FeaturePipeline(spark, source_dir).features()
+    feats = pipeline.resume_features(spark, source_dir)
     return global_scale(feats, spec.NUMERIC_FEATURES, "z_").select(
         ID, SPLIT, C, *[f"z_{c}" for c in spec.NUMERIC_FEATURES], "DiffPrevious")
 
 
 def assemble_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 31-wide model vector per chunk, skipping incomplete rows."""
-    return pipeline.model_vectors(FeaturePipeline(spark, source_dir).features())
+    return pipeline.model_vectors(pipeline.resume_features(spark, source_dir))
 
 
 def train_val_folds(spark: SparkSession, source_dir: str, folds: int = spec.FOLDS) -> DataFrame:
     """Train and val chunks with a fold that keeps each subject within one fold."""
-    feats = FeaturePipeline(spark, source_dir).features()
+    feats = pipeline.resume_features(spark, source_dir)
     return feats.where(F.col(SPLIT).isin("train", "val")).select(
         ID, SPLIT, C, F.pmod(F.col(ID), F.lit(folds)).cast("int").alias("fold"))
 

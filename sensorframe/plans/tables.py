@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorframe.operators.clean import minute_readings
@@ -44,3 +46,23 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A named source table with the schema stored in its files."""
     use_utc(spark)
     return read_table(spark, source_dir, name)
+
+
+def source_tag(spark: SparkSession, source_dir: str, names=(RAW, COHORT)) -> str:
+    """Short fingerprint of source tables: path, total size and latest modification time.
+
+    Stored results keyed by it are reused only while their inputs are unchanged.
+    """
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    parts = [source_dir.rstrip("/")]
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            parts.append(f"{name}:absent")
+            continue
+        summary = fs.getContentSummary(path)
+        latest = max(int(s.getModificationTime()) for s in fs.listStatus(path))
+        parts.append(f"{name}:{summary.getLength()}:{latest}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
