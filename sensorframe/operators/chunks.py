@@ -91,7 +91,9 @@ def chunk_features(series: DataFrame, keys: Sequence[str], ts: str = spec.TIME,
         code.alias("_code"),
         (v > F.col("upper")).alias("_above"), (v < F.col("lower")).alias("_below"),
     )
-    agg = rows.groupBy(*keys, chunk).agg(
+    # Chunks, not series, are the unit of work: partition explicitly by
+    # (key, chunk) so no plan choice can send a whole series to one task.
+    agg = rows.repartition(*keys, chunk).groupBy(*keys, chunk).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.avg(value).alias("Mean"),
         F.stddev_samp(value).alias("StdDev"),
@@ -135,7 +137,7 @@ def out_of_range_counts(series: DataFrame, keys: Sequence[str], ts: str = spec.T
     idx = assign_chunks(idx, size, out=chunk)
     v = F.col(value)
     return (
-        idx.groupBy(*keys, chunk)
+        idx.repartition(*keys, chunk).groupBy(*keys, chunk)
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_if(v > F.col("upper")).alias("CountAbove"),
@@ -177,7 +179,7 @@ def chunk_time_in_range(readings: DataFrame, keys: Sequence[str] = (spec.SUBJECT
     keys = list(keys)
     idx = assign_chunks(index_series(readings, keys, ts), size, out=chunk)
     v = F.col(value).cast("double")
-    return idx.groupBy(*keys, chunk).agg(
+    return idx.repartition(*keys, chunk).groupBy(*keys, chunk).agg(
         F.max(((v < lower_limit) | (v > upper_limit)).cast("int")).alias("any_out_of_range"),
         F.avg(v).alias("mean_value"),
         F.stddev_samp(v).alias("std_value"),

@@ -76,7 +76,9 @@ def index_series(df: DataFrame, keys: Sequence[str], ts: str, lags: Sequence[str
     if group_stats is not None:
         days = days.join(group_stats, keys, "left")
 
-    out = d.drop("_n").join(days, [*keys, DAY], "inner")
+    # A merge join keeps the rows in their (key, day) partitions and order from
+    # the window above, shuffling only the day table, whatever the size estimates.
+    out = d.drop("_n").join(days.hint("merge"), [*keys, DAY], "inner")
     out = out.withColumn(rank, (F.col("_pos") + F.col("_offset")).cast("long"))
     for c in lags:
         for i in range(1, k + 1):
@@ -107,4 +109,4 @@ def attach_per_series(df: DataFrame, keys: Sequence[str], ts: str, stats: DataFr
     keys = list(keys)
     d = df.withColumn(DAY, F.date_trunc("day", F.col(ts)))
     days = d.select(*keys, DAY).distinct().join(stats, keys, "left")
-    return d.join(days, [*keys, DAY], "left").drop(DAY)
+    return d.join(days.hint("merge"), [*keys, DAY], "left").drop(DAY)
