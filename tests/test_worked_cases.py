@@ -153,6 +153,11 @@ def test_chunk_change_and_trend(spark):
     assert out["target"].tolist() == [0, 1, 0, 0, -1, 0]
     sign = chunks.chunk_change(df, ["PatientId"], band=0).orderBy("Chunk").toPandas()
     assert sign["target"].tolist() == [0, 1, 1, -1, -1, 0]
+    # One-sided variant: class -1 for any change below +9.
+    one_sided = chunks.chunk_change(df, ["PatientId"], band=9, lower_band=-9).orderBy("Chunk").toPandas()
+    assert one_sided["target"].tolist() == [0, 1, 0, -1, -1, -1]
+    forecast = chunks.chunk_change(df, ["PatientId"], direction="next").orderBy("Chunk").toPandas()
+    assert forecast["DiffPrevious"].tolist()[:5] == [10, 9, -9, -10, 0]
 
 
 def test_subject_zscore(spark):
