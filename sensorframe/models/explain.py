@@ -24,12 +24,15 @@ def class_models(model: PipelineModel) -> list:
 
 
 def store_class_trees(spark: SparkSession, model: PipelineModel, root: str) -> list[str]:
-    """Store each per-class boosted model on its own (once) and return the paths."""
+    """Store each per-class boosted model on its own under ``root`` and return the paths.
+
+    Models already stored completely there are reused.
+    """
     paths = []
     for c, m in enumerate(class_models(model)):
         path = f"{root}/trees/c{c}"
         if not sinks.is_complete(spark, f"{path}/data"):
-            m.write().overwrite().save(path)
+            m.write().save(path)
         paths.append(path)
     return paths
 

@@ -262,7 +262,7 @@ def boosted_grid_search(spark: SparkSession, features: DataFrame, work: str,
             "features", (F.col("label") == c).cast("double").alias(f"_is_{c}"))
         model = boosted_class_model(depth, max_trees, rate, c, leaf=True).fit(fit)
         path = f"{work}/grid/d{depth}-r{rate}-f{k}-c{c}"
-        model.write().overwrite().save(path)
+        model.write().save(path)
         return job, model, path
 
     with ThreadPoolExecutor(max_workers=8) as pool:

@@ -96,10 +96,10 @@ def leaf_indices(scored: DataFrame, leaf_col: str, keys: list[str]) -> DataFrame
 
 
 def stored_contributions(spark: SparkSession, model_path: str, max_depth: int) -> DataFrame:
-    """The per-leaf path contribution table of a saved model, computed once and stored beside it."""
+    """The per-leaf path contribution table of a saved model, stored beside it on first use."""
     from sensorframe.sources.sinks import is_complete
     path = f"{model_path.rstrip('/')}-contributions"
     if not is_complete(spark, path):
         nodes = node_table(spark, model_path)
-        path_contributions(nodes, tree_weights(spark, model_path), max_depth).write.mode("overwrite").parquet(path)
+        path_contributions(nodes, tree_weights(spark, model_path), max_depth).write.parquet(path)
     return spark.read.parquet(path)

@@ -16,7 +16,7 @@ def encode_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cohort with age group and 0/1 indicators; the encoded table is stored and reread."""
     encoded = cohort_ops.encode_cohort(tables.cohort(spark, source_dir))
     path = run_dir(spark, "encoded-cohort")
-    encoded.write.mode("overwrite").parquet(path)
+    encoded.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -39,17 +39,24 @@ def model_dir(spark: SparkSession, source_dir: str, kind: str, name: str) -> str
 
 
 def _mark_complete(spark: SparkSession, path: str) -> None:
-    spark.range(1).write.mode("overwrite").parquet(f"{path}/{MARKER}")
+    spark.range(1).write.parquet(f"{path}/{MARKER}")
 
 
-def stored_model(spark: SparkSession, path: str, fit) -> PipelineModel:
-    """Load a completely stored model, or fit, store, mark and return it."""
+def stored_model(spark: SparkSession, root: str, fit) -> PipelineModel:
+    """Load the newest completely stored version of a model, or fit and store a new one.
+
+    A version is marked complete only after the whole model is written; a
+    version left by a stopped run is ignored (not deleted), and the refit is
+    stored in a fresh version folder.
+    """
     with _LOCK:
-        if sinks.is_complete(spark, f"{path}/{MARKER}"):
-            return PipelineModel.load(f"{path}/model")
+        version = sinks.latest_complete(spark, root, MARKER)
+        if version is not None:
+            return PipelineModel.load(f"{version}/model")
+        version = sinks.new_version(root)
         model = fit()
-        model.write().overwrite().save(f"{path}/model")
-        _mark_complete(spark, path)
+        model.write().save(f"{version}/model")
+        _mark_complete(spark, version)
         return model
 
 
@@ -142,13 +149,14 @@ def train_regressors(spark: SparkSession, source_dir: str) -> DataFrame:
     for name in tr.REGRESSORS:
         root = model_dir(spark, source_dir, "regression", name)
         cv = tr.grouped_cross_validation(spark, feats, name, "regression")
-        cv.write.mode("overwrite").parquet(f"{root}/cv")
+        report = run_dir(spark, f"regression-{name}")
+        cv.write.parquet(f"{report}/cv")
         model = stored_model(spark, root, lambda name=name: tr.fit_model(fit, name, "regression"))
         pred = tr.score(model, test, "regression")
         m = tr.evaluate(pred, "regression")
         n_test = pred.count()
         _write_report(spark, [(m["rmse"], m["mse"], m["r2"], m["mae"], m["var"])],
-                      "rmse double, mse double, r2 double, mae double, var double", f"{root}/metrics")
+                      "rmse double, mse double, r2 double, mae double, var double", f"{report}/metrics")
         rows.append((name, n_test, m["rmse"], m["mse"], m["r2"], m["mae"], m["var"]))
     return spark.createDataFrame(
         rows, "model string, n_test bigint, rmse double, mse double, r2 double, mae double, var double")
@@ -161,13 +169,10 @@ def _chosen_setting(spark: SparkSession, source_dir: str) -> tuple[int, int, flo
 
 
 def grid_search_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The boosted-tree grid search, run once per source folder and stored."""
+    """The boosted-tree grid search, run once per version of the source tables and stored."""
     root = model_dir(spark, source_dir, "classification", "grid")
-    path = f"{root}/results"
-    if not sinks.is_complete(spark, path):
-        grid = tr.boosted_grid_search(spark, features(spark, source_dir), root)
-        grid.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return sinks.materialize(spark, root, lambda: tr.boosted_grid_search(
+        spark, features(spark, source_dir), run_dir(spark, "grid-fits")))
 
 
 def train_classifiers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -177,6 +182,7 @@ def train_classifiers(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = []
     for name in tr.CLASSIFIERS:
         root = model_dir(spark, source_dir, "classification", name)
+        report = run_dir(spark, f"classification-{name}")
         if name == "boosted_trees":
             setting = _chosen_setting(spark, source_dir)
             model = stored_model(spark, root, lambda s=setting: tr.fit_model(
@@ -184,7 +190,7 @@ def train_classifiers(spark: SparkSession, source_dir: str) -> DataFrame:
             kind = "boosted"
         else:
             cv = tr.grouped_cross_validation(spark, feats, name, "classification")
-            cv.write.mode("overwrite").parquet(f"{root}/cv")
+            cv.write.parquet(f"{report}/cv")
             model = stored_model(spark, root, lambda name=name: tr.fit_model(fit, name, "classification"))
             kind = "classification"
         pred = tr.score(model, test, kind).persist()
@@ -192,8 +198,8 @@ def train_classifiers(spark: SparkSession, source_dir: str) -> DataFrame:
         n_test = pred.count()
         _write_report(spark, [(m["accuracy"], m["precision0"], m["recall0"], m["f1"], m.get("log_loss"))],
                       "accuracy double, precision0 double, recall0 double, f1 double, log_loss double",
-                      f"{root}/metrics")
-        sinks.write_report_csv(metrics.confusion_matrix(pred), f"{root}/confusion_matrix")
+                      f"{report}/metrics")
+        sinks.write_report_csv(metrics.confusion_matrix(pred), f"{report}/confusion_matrix")
         pred.unpersist()
         rows.append((name, n_test, m["accuracy"], m["precision0"], m["recall0"], m["f1"], m.get("log_loss")))
     return spark.createDataFrame(
@@ -260,7 +266,7 @@ def model_save_reload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the final classifier, reload it in a fresh session and compare test scores."""
     model = final_classifier(spark, source_dir)
     path = run_dir(spark, "saved-classifier")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     reloaded = PipelineModel.read().session(spark.newSession()).load(path)
     _, test = _labelled(spark, source_dir, "classification")
     before = tr.score(model, test, "boosted").select(
@@ -283,8 +289,7 @@ def _feature_names(spark: SparkSession) -> DataFrame:
 def feature_importance_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Features of the final classifier by mean split gain over all trees of all classes."""
     model = final_classifier(spark, source_dir)
-    root = model_dir(spark, source_dir, "classification", "boosted_final")
-    gains = explain.mean_split_gain(spark, model, root)
+    gains = explain.mean_split_gain(spark, model, run_dir(spark, "tree-tables"))
     report = gains.join(
         F.broadcast(_feature_names(spark)), "feature").select(F.col("name").alias("Feature"), "gain")
     report = report.orderBy(F.desc("gain"), F.asc("Feature"))
@@ -294,8 +299,8 @@ def feature_importance_report(spark: SparkSession, source_dir: str) -> DataFrame
 
 def _contributions(spark: SparkSession, source_dir: str, model: PipelineModel,
                    rows: DataFrame, keep: DataFrame | None = None) -> DataFrame:
-    root = model_dir(spark, source_dir, "classification", "boosted_final")
-    return explain.contributions(spark, model, rows, root, tr.ROW_KEY, tr.FINAL_DEPTH, keep)
+    return explain.contributions(spark, model, rows, run_dir(spark, "tree-tables"), tr.ROW_KEY,
+                                 tr.FINAL_DEPTH, keep)
 
 
 def prediction_contributions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def store_splits(df: DataFrame, path: str, clustered: bool = True) -> DataFrame:
     if clustered:
         sinks.write_keyed_parquet(df, path, [ID], [T], partition_by=[SPLIT])
     else:
-        df.write.mode("overwrite").partitionBy(SPLIT).parquet(path)
+        df.write.partitionBy(SPLIT).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -123,7 +123,7 @@ class FeaturePipeline:
     def filled(self) -> DataFrame:
         df = filled_series(self.splits())
         if self.stored:
-            df.write.mode("overwrite").partitionBy(SPLIT).parquet(f"{self.root}/filled")
+            df.write.partitionBy(SPLIT).parquet(f"{self.root}/filled")
             return self.spark.read.parquet(f"{self.root}/filled").select(T, ID, SPLIT, V, spec.FILLED)
         return df
 

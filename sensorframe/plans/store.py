@@ -25,6 +25,6 @@ def apply_reading_posts(spark: SparkSession, source_dir: str) -> DataFrame:
     posts = tables.table(spark, source_dir, tables.POSTS)
     updated, rejected = store_ops.apply_posts(store, posts)
     root = run_dir(spark, "store")
-    rejected.write.mode("overwrite").parquet(f"{root}/quarantine")
-    updated.write.mode("overwrite").parquet(f"{root}/readings")
+    rejected.write.parquet(f"{root}/quarantine")
+    updated.write.parquet(f"{root}/readings")
     return spark.read.parquet(f"{root}/readings").select(*store_ops.STORE_COLUMNS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +12,14 @@ SUCCESS_MARKER = "_SUCCESS"
 
 
 def write_keyed_parquet(df: DataFrame, path: str, keys: Sequence[str],
-                        order: Sequence[str] = (), mode: str = "overwrite",
+                        order: Sequence[str] = (), mode: str = "errorifexists",
                         partition_by: Sequence[str] = ()) -> None:
     """Write a table clustered by its key.
 
     Rows are range-partitioned on (key, order) and sorted within files, so a
     key's rows lie in few, contiguous files; a very long series is split by
     time across several tasks instead of landing in one.  ``mode`` is Spark's
-    save mode: overwrite, append or error.
+    save mode; the default refuses to replace an existing table.
     """
     out = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     writer = out.write.mode(mode)
@@ -33,7 +35,7 @@ def write_report_csv(df: DataFrame, path: str, header_names: Sequence[str] | Non
     """
     if header_names:
         df = df.toDF(*header_names)
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    df.coalesce(1).write.option("header", True).csv(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -53,21 +55,47 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
-def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Sub-folders of a folder, by name; empty when the folder does not exist."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(st.getPath().toString()) for st in fs.listStatus(hpath) if st.isDirectory())
+
+
+def new_version(root: str) -> str:
+    """A fresh version folder under ``root``; names sort by creation time."""
+    return f"{root.rstrip('/')}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_complete(spark: SparkSession, root: str, marker: str = "") -> str | None:
+    """The newest version folder under ``root`` whose completion marker exists."""
+    done = [v for v in list_dirs(spark, root) if v.rsplit("/", 1)[-1].startswith("v-")
+            and is_complete(spark, f"{v}/{marker}" if marker else v)]
+    return done[-1] if done else None
+
+
+def materialize(spark: SparkSession, root: str, build: Callable[[], DataFrame],
                 keys: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
-    """Reuse a completed stored table, or build, store and reread it.
+    """Reuse the newest completely written version of a table, or build a new one.
 
-    A missing table or one without its completion marker is computed again
-    and written over; the result is always read back from storage, which
-    also cuts the lineage of the computation.
+    Each build writes a new version folder under ``root``; a version counts
+    only once Spark's committer has written its completion marker.  A version
+    left by a stopped run is never read, and never deleted either: the rebuild
+    goes to a fresh folder.  The result is always read back from storage,
+    which also cuts the lineage of the computation.
     """
-    if not is_complete(spark, path):
+    version = latest_complete(spark, root)
+    if version is None:
+        version = new_version(root)
         df = build()
         if keys:
-            write_keyed_parquet(df, path, keys, order)
+            write_keyed_parquet(df, version, keys, order)
         else:
-            df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+            df.write.parquet(version)
+    return spark.read.parquet(version)
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
@@ -78,5 +106,5 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     copy cuts the lineage, so a lost executor recomputes from it rather than
     from the raw export.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -1,38 +1,56 @@
 """A table updated by streaming micro-batches without a transactional format.
 
-Each micro-batch writes its own slice as ``<table>/batch_id=<n>`` with
-overwrite, so a batch that Spark replays after a failure replaces its partial
-output instead of adding to it: together with the stream checkpoint this gives
-exactly-once results.  Slices hold per-key partial results of an associative,
-commutative merge (minimum, latest-wins), so the current table is the merge of
-all slices, whatever the batch boundaries were.  ``compact`` folds the slices
-into one resolved version.
+Each micro-batch writes its slice into a new attempt folder,
+``<table>/batch_id=<n>/attempt=<stamp>``.  A batch that Spark replays after a
+failure writes another attempt instead of touching the earlier one; readers
+take exactly one complete attempt per batch (the newest whose commit marker
+exists), so together with the stream checkpoint every batch counts once.
+Slices hold per-key partial results of an associative, commutative merge
+(minimum, latest-wins), so the current table is the merge of all slices,
+whatever the batch boundaries were.  ``compact`` folds the slices into one
+resolved version.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorframe.sources.sinks import is_complete, list_dirs, new_version, path_exists
+
 BATCH_COLUMN = "batch_id"
 
 
 def write_slice(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's slice; a replay of the same batch overwrites it."""
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}")
+    """Write one attempt of a micro-batch's slice."""
+    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(f"{table.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}/attempt={stamp}")
+
+
+def slice_paths(spark: SparkSession, table: str) -> list[str]:
+    """One complete attempt per batch: the newest whose commit marker exists."""
+    paths = []
+    for batch in list_dirs(spark, table):
+        done = [a for a in list_dirs(spark, batch) if is_complete(spark, a)]
+        if done:
+            paths.append(done[-1])
+    return paths
 
 
 def read_slices(spark: SparkSession, table: str, schema) -> DataFrame:
-    """All slices of a table, or an empty table before the first batch."""
-    from sensorframe.sources.sinks import path_exists
-    if not path_exists(spark, table):
+    """All committed slices of a table, or an empty table before the first batch."""
+    paths = slice_paths(spark, table) if path_exists(spark, table) else []
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(table).drop(BATCH_COLUMN)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def compact(spark: SparkSession, table: str, schema, merge: Callable[[DataFrame], DataFrame],
             out: str) -> DataFrame:
-    """Write the merged slices as one resolved table at ``out`` and read it back."""
-    merge(read_slices(spark, table, schema)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Write the merged slices as a new resolved version under ``out`` and read it back."""
+    version = new_version(out)
+    merge(read_slices(spark, table, schema)).write.parquet(version)
+    return spark.read.parquet(version)

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from sensorframe import spec
 from sensorframe.operators import store as store_ops
 from sensorframe.sources.schemas import POSTS_SCHEMA
+from sensorframe.sources.sinks import path_exists
 from sensorframe.streaming import logged_table
 
 WINNER_SCHEMA = T.StructType([
@@ -61,3 +62,13 @@ def current_store(spark: SparkSession, store: DataFrame, out: str) -> DataFrame:
     slices = logged_table.read_slices(spark, f"{out}/winners", WINNER_SCHEMA)
     winners = store_ops.winning_posts(slices)
     return store_ops.apply_winners(store, winners).select(*store_ops.STORE_COLUMNS)
+
+
+def quarantined(spark: SparkSession, out: str) -> DataFrame:
+    """The rejected requests with their reason, one committed attempt per batch."""
+    table = f"{out}/quarantine"
+    paths = logged_table.slice_paths(spark, table) if path_exists(spark, table) else []
+    if not paths:
+        empty = T.StructType([*POSTS_SCHEMA.fields, T.StructField("reject_reason", T.StringType())])
+        return spark.createDataFrame([], empty)
+    return spark.read.parquet(*paths)

@@ -55,17 +55,21 @@ def test_fixed_schema_reads_absent_columns_as_null(spark):
 
 
 def test_materialize_reuses_only_complete_tables(spark):
-    path = os.path.join(tempfile.mkdtemp(), "stored")
+    root = os.path.join(tempfile.mkdtemp(), "stored")
     calls = []
 
     def build():
         calls.append(1)
         return spark.range(5).withColumnRenamed("id", "k")
 
-    assert sinks.materialize(spark, path, build).count() == 5
-    assert sinks.materialize(spark, path, build).count() == 5
+    assert sinks.materialize(spark, root, build).count() == 5
+    assert sinks.materialize(spark, root, build).count() == 5
     assert len(calls) == 1
-    # A copy without its completion marker is rebuilt, never read as the answer.
-    os.remove(os.path.join(path, "_SUCCESS"))
-    assert sinks.materialize(spark, path, build).count() == 5
+    # A version without its completion marker is never read and never deleted:
+    # the rebuild goes to a new version beside it.
+    (first,) = [d for d in os.listdir(root) if d.startswith("v-")]
+    os.remove(os.path.join(root, first, "_SUCCESS"))
+    assert sinks.materialize(spark, root, build).count() == 5
     assert len(calls) == 2
+    versions = sorted(d for d in os.listdir(root) if d.startswith("v-"))
+    assert len(versions) == 2 and versions[0] == first

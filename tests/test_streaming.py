@@ -37,7 +37,7 @@ def test_posts_stream_survives_restart(spark, sf_dir):
     streamed = posts.current_store(spark, base, out)
     expected, rejected = store_ops.apply_posts(base, spark.read.parquet(os.path.join(sf_dir, "reading_posts.parquet")))
     assert_frames_match(streamed.toPandas(), expected.select(*store_ops.STORE_COLUMNS).toPandas())
-    assert spark.read.parquet(f"{out}/quarantine").count() == rejected.count()
+    assert posts.quarantined(spark, out).count() == rejected.count()
 
 
 def test_ingest_stream_matches_batch_for_any_cut(spark, sf_dir):
