@@ -60,6 +60,11 @@ def stored_model(spark: SparkSession, root: str, fit) -> PipelineModel:
         return model
 
 
+def _stored_version(spark: SparkSession, source_dir: str, kind: str, name: str) -> str | None:
+    """Folder of the newest completely stored version of a model, if any."""
+    return sinks.latest_complete(spark, model_dir(spark, source_dir, kind, name), MARKER)
+
+
 def _labelled(spark: SparkSession, source_dir: str, kind: str):
     feats = features(spark, source_dir)
     return tr.with_label(tr.fit_rows(feats), kind), tr.with_label(tr.test_rows(feats), kind)
@@ -230,19 +235,17 @@ def evaluate_saved_models(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Models missing from storage are trained and stored first.
     """
-    needs_regressors = any(not sinks.is_complete(spark, f"{model_dir(spark, source_dir, 'regression', n)}/{MARKER}")
-                           for n in tr.REGRESSORS)
+    needs_regressors = any(_stored_version(spark, source_dir, "regression", n) is None for n in tr.REGRESSORS)
     if needs_regressors:
         train_regressors(spark, source_dir)
-    if any(not sinks.is_complete(spark, f"{model_dir(spark, source_dir, 'classification', n)}/{MARKER}")
-           for n in tr.CLASSIFIERS):
+    if any(_stored_version(spark, source_dir, "classification", n) is None for n in tr.CLASSIFIERS):
         train_classifiers(spark, source_dir)
     rows = []
     out_root = run_dir(spark, "evaluation")
     for kind, names in (("regression", tr.REGRESSORS), ("classification", tr.CLASSIFIERS)):
         _, test = _labelled(spark, source_dir, kind)
         for name in names:
-            model = PipelineModel.load(f"{model_dir(spark, source_dir, kind, name)}/model")
+            model = PipelineModel.load(f"{_stored_version(spark, source_dir, kind, name)}/model")
             score_kind = "boosted" if name == "boosted_trees" and kind == "classification" else kind
             pred = tr.score(model, test, score_kind).persist()
             label = name if kind == "regression" else f"{name}_classifier"
