@@ -189,12 +189,15 @@ def nearest(
         for i in range(0, len(left), 256):
             part = left.iloc[i : i + 256]
             scores = np.stack(part["vector"].to_numpy()) @ rows.T
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :take] if take == len(ids) else np.argpartition(
-                -scores, take - 1, axis=1
-            )[:, :take]
+            # All that score as high as the last one wanted, then the smallest ids of those.
+            least = np.partition(scores, len(ids) - take, axis=1)[:, len(ids) - take]
+            query, row = np.nonzero(scores >= least[:, None])
+            found = scores[query, row]
+            order = np.lexsort([row, -found, query])
+            query, row, found = query[order], row[order], found[order]
+            kept = np.arange(len(query)) - np.searchsorted(query, query) < take
             out.append(pd.DataFrame({
-                "query": np.repeat(part["query"].to_numpy(), take), "id": ids[best].ravel(),
-                "score": np.take_along_axis(scores, best, axis=1).ravel(),
+                "query": part["query"].to_numpy()[query[kept]], "id": ids[row[kept]], "score": found[kept],
             }))
         return pd.concat(out)
 
