@@ -32,9 +32,9 @@ SPLIT_PATTERN = (
 NO_MERGE = np.int32(2**31 - 1)
 # Pieces that a task remembers before it starts its vocabulary afresh, and the
 # characters of text whose pieces are held at once.
-MAX_PIECES = 600_000
-BLOCK_CHARS = 32_000_000
-BLOCK_ROWS = 512
+MAX_PIECES = 400_000
+BLOCK_CHARS = 4_000_000
+BLOCK_ROWS = 1024
 
 
 class MergeTable:
@@ -259,17 +259,14 @@ def encode(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(SparkFiles.get(name), pattern)
         for batch in batches:
-            column, start = batch.schema.get_field_index(text), 0
-            texts = [t or "" for t in batch.column(column).to_pylist()]
-            for block in _blocks(texts):
-                tokens = encoder.encode(block)
-                for i in range(0, len(block), BLOCK_ROWS):
-                    part = batch.slice(start + i, min(BLOCK_ROWS, len(block) - i))
-                    yield pa.RecordBatch.from_arrays(
-                        [*part.columns, pa.array(tokens[i : i + BLOCK_ROWS], pa.binary())],
-                        names=[*part.schema.names, ids],
-                    )
-                start += len(block)
+            column = batch.schema.get_field_index(text)
+            for i in range(0, batch.num_rows, BLOCK_ROWS):
+                part = batch.slice(i, BLOCK_ROWS)
+                texts = [t or "" for t in part.column(column).to_pylist()]
+                tokens = [row for block in _blocks(texts) for row in encoder.encode(block)]
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(tokens, pa.binary())], names=[*part.schema.names, ids]
+                )
 
     return df.mapInArrow(run, schema)
 
@@ -287,12 +284,12 @@ def decode(df: DataFrame, rank_file: str, ids: str = "token_ids", out: str = "de
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = _table(SparkFiles.get(name)).tokens.__getitem__
         for batch in batches:
-            rows = batch.column(batch.schema.get_field_index(ids)).to_pylist()
-            for i in range(0, len(rows), BLOCK_ROWS):
+            column = batch.schema.get_field_index(ids)
+            for i in range(0, batch.num_rows, BLOCK_ROWS):
                 part = batch.slice(i, BLOCK_ROWS)
                 texts = [
                     b"".join(map(token, np.frombuffer(row or b"", "<u4").tolist()))
-                    for row in rows[i : i + BLOCK_ROWS]
+                    for row in part.column(column).to_pylist()
                 ]
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(texts, pa.binary())], names=[*part.schema.names, out]
