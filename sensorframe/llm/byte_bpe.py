@@ -32,7 +32,7 @@ SPLIT_PATTERN = (
 NO_MERGE = np.int32(2**31 - 1)
 # Pieces that a task remembers before it starts its vocabulary afresh, and the
 # characters of text whose pieces are held at once.
-MAX_PIECES = 400_000
+MAX_PIECES = 300_000
 BLOCK_CHARS = 4_000_000
 BLOCK_ROWS = 1024
 
@@ -218,12 +218,6 @@ def _table(path: str) -> MergeTable:
         return MergeTable(read_ranks(lines))
 
 
-@lru_cache(maxsize=1)
-def _encoder(path: str, pattern: str) -> Encoder:
-    """One per worker process, so that later tasks know the pieces of earlier ones."""
-    return Encoder(_table(path), pattern)
-
-
 def _blocks(texts: list[str]) -> Iterator[list[str]]:
     """Texts in runs of at most BLOCK_CHARS characters, or of one text."""
     start = size = 0
@@ -257,7 +251,7 @@ def encode(
     schema = T.StructType([*df.schema.fields, T.StructField(ids, T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(SparkFiles.get(name), pattern)
+        encoder = Encoder(_table(SparkFiles.get(name)), pattern)
         for batch in batches:
             column = batch.schema.get_field_index(text)
             for i in range(0, batch.num_rows, BLOCK_ROWS):
