@@ -67,12 +67,17 @@ def preparation_stages(fill: float | None = None) -> list:
 
 
 def with_label(features: DataFrame, kind: str) -> DataFrame:
-    """Add ``label``: the chunk change for regression (NULL rows dropped), the
-    trend class with -1 written as 2 for classification."""
+    """Add ``label``: the chunk change for regression, the trend class with -1
+    written as 2 for classification.
+
+    Rows without a change keep a NULL label: they count in their subject's
+    scaling, and fitting and scoring leave them out afterwards.  The class label
+    declares all three classes, whichever occur.
+    """
     if kind == "regression":
-        return features.where(F.col("DiffPrevious").isNotNull()).withColumn(
-            "label", F.col("DiffPrevious").cast("double"))
-    return features.withColumn("label", remap_label("target").cast("double"))
+        return features.withColumn("label", F.col("DiffPrevious").cast("double"))
+    classes = {"ml_attr": {"type": "nominal", "name": "label", "vals": [str(c) for c in range(N_CLASSES)]}}
+    return features.withColumn("label", remap_label("target").cast("double").alias("label", metadata=classes))
 
 
 def with_fold(df: DataFrame, folds: int = spec.FOLDS) -> DataFrame:
@@ -133,7 +138,7 @@ def fit_model(features: DataFrame, name: str, kind: str, fill: float | None = No
               boosted: tuple[int, int, float] = (FINAL_DEPTH, FINAL_TREES, FINAL_RATE)) -> PipelineModel:
     """Fit a model family on a labelled feature table; returns the whole pipeline."""
     prep = Pipeline(stages=preparation_stages(fill)).fit(features)
-    data = prep.transform(features)
+    data = prep.transform(features).where(F.col("label").isNotNull())
     if kind == "classification" and name == "boosted_trees":
         class_models = fit_boosted_classes(data, *boosted)
         combiner = ClassScoreCombiner(inputCols=[f"_raw{c}" for c in range(N_CLASSES)])
@@ -142,9 +147,9 @@ def fit_model(features: DataFrame, name: str, kind: str, fill: float | None = No
 
 
 def score(model: PipelineModel, features: DataFrame, kind: str) -> DataFrame:
-    """Predictions per scored row: keys, label, prediction and, for
+    """Predictions per labelled row: keys, label, prediction and, for
     classifiers, the probability array (and class scores when present)."""
-    out = model.transform(features)
+    out = model.transform(features).where(F.col("label").isNotNull())
     if kind == "regression":
         return out.select(*ROW_KEY, "label", F.col("prediction").cast("double").alias("prediction"))
     cols = [*ROW_KEY, F.col("label").cast("int").alias("label"),
@@ -185,7 +190,7 @@ def grouped_cross_validation(spark: SparkSession, features: DataFrame, name: str
     """
     data = with_fold(with_label(fit_rows(features), kind), folds)
     model_kind = "boosted" if (kind == "classification" and name == "boosted_trees") else kind
-    prepared = Pipeline(stages=preparation_stages()).fit(data).transform(data)
+    prepared = Pipeline(stages=preparation_stages()).fit(data).transform(data).where(F.col("label").isNotNull())
     sizes = {r["fold"]: r["n"] for r in prepared.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(sizes.values())
 

@@ -192,7 +192,7 @@ def chunk_time_in_range(readings: DataFrame, keys: Sequence[str] = (spec.SUBJECT
      .withColumn("pct_above", F.col("count_above") / F.lit(float(size)))
 
 
-def night_poincare(readings: DataFrame, subject: str = spec.SUBJECT, ts: str = spec.TIME,
+def night_poincare(readings: DataFrame, subject: str | Sequence[str] = spec.SUBJECT, ts: str = spec.TIME,
                    value: str = spec.VALUE, start: str = "00:00:00", end: str = "06:00:00") -> DataFrame:
     """Poincare variability of night readings per subject and calendar month.
 
@@ -201,8 +201,9 @@ def night_poincare(readings: DataFrame, subject: str = spec.SUBJECT, ts: str = s
     ``start`` and ``end``, both included; differences run from one night into
     the next.  Fewer than 3 night values give NULL.
     """
-    keys = [subject, "_year", "_month"]
-    r = readings.select(subject, ts, F.col(value).cast("double").alias(value),
+    series = [subject] if isinstance(subject, str) else list(subject)
+    keys = [*series, "_year", "_month"]
+    r = readings.select(*series, ts, F.col(value).cast("double").alias(value),
                         F.year(ts).alias("_year"), F.month(ts).alias("_month"))
     groups = r.groupBy(*keys).agg(F.min(F.to_date(ts)).alias("Date"))
     night = r.where(F.date_format(ts, "HH:mm:ss").between(start, end))
@@ -215,7 +216,7 @@ def night_poincare(readings: DataFrame, subject: str = spec.SUBJECT, ts: str = s
     )
     short, long_, ratio = poincare(F.col("_var_d"), F.col("_var_dd"), F.coalesce(F.col("_n"), F.lit(0)))
     return groups.join(stats, keys, "left").select(
-        subject, "Date", short.alias("SleepSDShort"), long_.alias("SleepSDLong"),
+        *series, "Date", short.alias("SleepSDShort"), long_.alias("SleepSDLong"),
         ratio.alias("SleepSDRatio"))
 
 

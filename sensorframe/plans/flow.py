@@ -17,7 +17,8 @@ DEFAULT_CONFIG = {
     "build_features": True,     # build the feature table when no complete stored copy exists
     "train_regressors": False,  # refit and store the regressors
     "train_classifiers": False,  # refit and store the classifiers (with the boosted-tree grid search)
-    "evaluate": True,           # score the stored models on the test split (trains missing ones)
+    "evaluate": True,           # score the stored final classifier on the test split
+    "evaluate_all": False,      # score every stored model instead (trains missing ones)
 }
 
 
@@ -37,6 +38,8 @@ def run_configured_flow(spark: SparkSession, source_dir: str, config: dict | Non
     if cfg["train_classifiers"]:
         modeling.train_classifiers(spark, source_dir)
         log.append(("train_classifiers", "models", 3.0))
-    if cfg["evaluate"]:
+    if cfg["evaluate_all"]:
         return modeling.evaluate_saved_models(spark, source_dir)
+    if cfg["evaluate"]:
+        return modeling.evaluate_final_classifier(spark, source_dir)
     return spark.createDataFrame(log, "model string, metric string, value double")

@@ -240,12 +240,27 @@ def evaluate_saved_models(spark: SparkSession, source_dir: str) -> DataFrame:
         train_regressors(spark, source_dir)
     if any(_stored_version(spark, source_dir, "classification", n) is None for n in tr.CLASSIFIERS):
         train_classifiers(spark, source_dir)
+    stored = [("regression", n) for n in tr.REGRESSORS] + [("classification", n) for n in tr.CLASSIFIERS]
+    return _evaluate(spark, source_dir, {
+        (kind, name): PipelineModel.load(f"{_stored_version(spark, source_dir, kind, name)}/model")
+        for kind, name in stored
+    })
+
+
+def evaluate_final_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test metrics of the stored final classifier, which is fitted if it is missing."""
+    return _evaluate(spark, source_dir, {
+        ("classification", "boosted_trees"): final_classifier(spark, source_dir)
+    })
+
+
+def _evaluate(spark: SparkSession, source_dir: str, models: dict[tuple[str, str], PipelineModel]) -> DataFrame:
+    """Score the test split with each model, write its reports and return its metrics."""
     rows = []
     out_root = run_dir(spark, "evaluation")
-    for kind, names in (("regression", tr.REGRESSORS), ("classification", tr.CLASSIFIERS)):
+    for kind in dict.fromkeys(kind for kind, _ in models):
         _, test = _labelled(spark, source_dir, kind)
-        for name in names:
-            model = PipelineModel.load(f"{_stored_version(spark, source_dir, kind, name)}/model")
+        for name, model in ((n, m) for (k, n), m in models.items() if k == kind):
             score_kind = "boosted" if name == "boosted_trees" and kind == "classification" else kind
             pred = tr.score(model, test, score_kind).persist()
             label = name if kind == "regression" else f"{name}_classifier"
@@ -350,11 +365,14 @@ def latest_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
 def explain_latest_predictions(spark: SparkSession, source_dir: str, top: int = 5) -> DataFrame:
     """Per subject, the latest chunk's prediction and the five features that pushed it most."""
     model, latest = _latest_scored(spark, source_dir)
-    latest = latest.persist()
+    latest = sinks.stage(latest, run_dir(spark, "latest-predictions"))
     history = tr.with_label(features(spark, source_dir), "classification")
     contrib = _contributions(spark, source_dir, model, history, keep=latest.select(*tr.ROW_KEY))
     contrib = contrib.join(latest.select(*tr.ROW_KEY, F.col("_cls").alias("cls")), [*tr.ROW_KEY, "cls"])
-    named = contrib.where(F.col("feature") >= 0).join(F.broadcast(_feature_names(spark)), "feature")
+    # A feature on no decision path contributes 0 and still takes part in the ranking.
+    every = latest.select(*tr.ROW_KEY, F.posexplode(F.array(*(F.lit(n) for n in spec.VECTOR_FEATURES))).alias(
+        "feature", "name"))
+    named = every.join(contrib.drop("cls"), [*tr.ROW_KEY, "feature"], "left").fillna(0.0, ["contribution"])
     w = Window.partitionBy(ID).orderBy(F.desc("contribution"), F.asc("name"))
     ranked = named.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
     messages = tables.table(spark, source_dir, tables.MESSAGES)

@@ -83,10 +83,12 @@ def approx_distinct_subjects_daily(spark: SparkSession, source_dir: str,
 def subject_lookup(spark: SparkSession, source_dir: str, ids: Sequence[int] = (1,)) -> DataFrame:
     """All clean readings of the subjects named by numeric id, tagged with that id.
 
-    The id table has at most one row per requested id, so it is broadcast.
+    The raw rows are narrowed to those subjects before they are cleaned, so that
+    no other subject's readings are shuffled.
     """
     wanted = subject_ids(tables.cohort(spark, source_dir)).where(
         F.col(spec.SUBJECT_ID).isin([int(i) for i in ids]))
-    r = tables.readings(spark, source_dir)
-    return r.join(F.broadcast(wanted).withColumnRenamed(spec.USER_ID, S), S, "inner").select(
+    wanted = wanted.withColumnRenamed(spec.USER_ID, S)
+    raw = tables.raw_export(spark, source_dir).join(wanted.select(S), S, "left_semi")
+    return clean.minute_readings(raw).join(wanted, S).select(
         spec.SUBJECT_ID, S, T, V)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sensorframe import spec
 from sensorframe.operators import split as split_ops
+from sensorframe.operators.chunks import SUMMARY_COLUMNS, night_poincare
 from sensorframe.operators.scale import global_standard_scale as global_scale
 from sensorframe.plans import pipeline, tables
 from sensorframe.plans.pipeline import FeaturePipeline
@@ -123,3 +124,15 @@ def latest_chunk_insight(spark: SparkSession, source_dir: str) -> DataFrame:
         F.min_by("message", "message_id").alias("headline"))
     return latest.join(F.broadcast(headlines), latest["target"] == headlines["target_class"], "left").select(
         ID, C, "target", "headline")
+
+
+def chunk_summary_sign_target(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chunk statistics with a trend class in which any change of the count matters."""
+    change = F.coalesce(F.col("DiffPrevious"), F.lit(0))
+    return pipeline.resume_features(spark, source_dir).select(
+        ID, SPLIT, C, *SUMMARY_COLUMNS, "DiffPrevious", F.signum(change).cast("int").alias("target"))
+
+
+def night_variability_by_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Night-time Poincare variability per subject, split and month of the filled series."""
+    return night_poincare(FeaturePipeline(spark, source_dir).filled(), [ID, SPLIT], T, V)

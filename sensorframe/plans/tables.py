@@ -48,6 +48,10 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_table(spark, source_dir, name)
 
 
+# Raise this when stored features or models must be computed anew.
+STORED_VERSION = 2
+
+
 def source_tag(spark: SparkSession, source_dir: str, names=(RAW, COHORT)) -> str:
     """Short fingerprint of source tables: path, total size and latest modification time.
 
@@ -55,7 +59,7 @@ def source_tag(spark: SparkSession, source_dir: str, names=(RAW, COHORT)) -> str
     """
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
-    parts = [source_dir.rstrip("/")]
+    parts = [source_dir.rstrip("/"), f"version:{STORED_VERSION}"]
     for name in names:
         path = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
         fs = path.getFileSystem(conf)

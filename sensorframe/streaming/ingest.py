@@ -31,7 +31,7 @@ def merge_minutes(slices: DataFrame) -> DataFrame:
 
 
 def start_ingest_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                        glob: str | None = None, files_per_batch: int = 1, available_now: bool = True):
+                        glob: str | None = None, files_per_batch: int = 1000, available_now: bool = True):
     """Start the stream from the export folder ``source`` into ``table``.
 
     Progress lives in ``checkpoint``; a restarted query resumes after the last

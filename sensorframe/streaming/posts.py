@@ -31,7 +31,7 @@ WINNER_SCHEMA = T.StructType([
 
 
 def start_posts_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                       glob: str | None = None, files_per_batch: int = 1, available_now: bool = True):
+                       glob: str | None = None, files_per_batch: int = 1000, available_now: bool = True):
     """Start the request stream from folder ``source``; outputs go under ``out``.
 
     ``out/winners`` holds the per-batch winners and ``out/quarantine`` the

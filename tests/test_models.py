@@ -128,3 +128,26 @@ def test_grouped_folds_keep_subjects_apart(spark, feature_table):
     assert cv[cv["fold"] == -1]["score"].iloc[0] == pytest.approx(folds["score"].mean())
     ids = tr.with_fold(feature_table).groupBy("NumId").agg(F.countDistinct("fold").alias("k")).toPandas()
     assert (ids["k"] == 1).all()
+
+
+def test_rows_without_a_change_count_in_scaling_only(feature_table):
+    first = F.when(F.col("Chunk") > 0, F.col("DiffPrevious"))
+    table = feature_table.withColumn("DiffPrevious", first)
+    fit = tr.with_label(tr.fit_rows(table), "regression")
+    model = tr.fit_model(fit, "linear", "regression")
+    pred = tr.score(model, tr.with_label(tr.test_rows(table), "regression"), "regression")
+    assert pred.count() == tr.test_rows(table).where("DiffPrevious is not null").count() > 0
+    # The features of the rows that stay are those of the whole table.
+    keys = fit.where("label is not null").select(*tr.ROW_KEY)
+    whole = model.stages[0].transform(tr.fit_rows(feature_table)).join(keys, tr.ROW_KEY)
+    kept = model.stages[0].transform(fit).join(keys, tr.ROW_KEY)
+    columns = [*tr.ROW_KEY, *spec.SCALED_FEATURES]
+    assert whole.select(columns).exceptAll(kept.select(columns)).count() == 0
+
+
+@pytest.mark.parametrize("name", ["logistic", "random_forest"])
+def test_three_probabilities_when_a_class_is_absent(feature_table, name):
+    table = feature_table.where("target != -1")
+    model = tr.fit_model(tr.with_label(tr.fit_rows(table), "classification"), name, "classification")
+    pred = tr.score(model, tr.with_label(tr.test_rows(feature_table), "classification"), "classification")
+    assert [r[0] for r in pred.select(F.size("probability")).distinct().collect()] == [3]

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 
 from sensorframe.operators import clean
 from sensorframe.operators import store as store_ops
+from sensorframe.plans import readings, store, streams
 from sensorframe.streaming import ingest, posts
 from tests.frames import assert_frames_match
 
@@ -53,3 +54,17 @@ def test_ingest_stream_matches_batch_for_any_cut(spark, sf_dir):
         ingest.start_ingest_stream(spark, src, f"{out}/readings", f"{out}/checkpoint",
                                    files_per_batch=per_batch).awaitTermination()
         assert_frames_match(ingest.current_readings(spark, f"{out}/readings").toPandas(), expected)
+
+
+def test_streams_read_a_table_that_is_a_file_or_a_folder(spark, small_dir):
+    folder = tempfile.mkdtemp()
+    for name in ("glucose_records", "cohort", "glucose_store", "reading_posts"):
+        table = spark.read.parquet(os.path.join(small_dir, f"{name}.parquet"))
+        table.repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    minutes = readings.sort_readings(spark, small_dir).toPandas()
+    applied = store.apply_reading_posts(spark, small_dir).toPandas()
+    assert len(minutes) and len(applied)
+    for source in (small_dir, folder):
+        streamed = streams.stream_raw_ingest(spark, source).toPandas()
+        assert_frames_match(streamed[list(minutes.columns)], minutes)
+        assert_frames_match(streams.stream_reading_posts(spark, source).toPandas(), applied)
