@@ -37,6 +37,7 @@ from sensorframe import spec
 from sensorframe.functions import remap_label
 from sensorframe.models import metrics, trees
 from sensorframe.models.stages import ClassScoreCombiner, SubjectScaler
+from sensorframe.sources import sinks
 
 ID, SPLIT, C = spec.SUBJECT_ID, spec.SPLIT, spec.CHUNK
 ROW_KEY = [ID, SPLIT, C]
@@ -52,6 +53,9 @@ GRID_RATES = [0.4, 0.3, 0.2]
 GRID_L1 = [12.0, 15.0]
 GRID_L2 = [0.2, 0.3, 0.4]
 
+# Rows that one task of a boosting round takes at least.
+ROWS_PER_TASK = 20_000
+
 REGRESSORS = ["linear", "random_forest", "factorization_machine", "boosted_trees"]
 CLASSIFIERS = ["logistic", "random_forest", "boosted_trees"]
 ALTERNATIVES = ["perceptron", "naive_bayes", "fm_one_vs_rest"]
@@ -120,14 +124,24 @@ def boosted_class_model(depth: int, n_trees: int, rate: float, cls: int, leaf: b
     return gbt
 
 
+def packed(rows: DataFrame) -> DataFrame:
+    """Cached rows in no more partitions than their number calls for.
+
+    Boosting runs one job per tree level, thousands in all; on a small table
+    their cost is the number of tasks.
+    """
+    return rows.coalesce(max(1, -(-rows.count() // ROWS_PER_TASK)))
+
+
 def fit_boosted_classes(data: DataFrame, depth: int = FINAL_DEPTH, n_trees: int = FINAL_TREES,
                         rate: float = FINAL_RATE, leaf: bool = False) -> list[GBTClassificationModel]:
     """Fit the per-class boosted models in parallel threads on prepared data."""
     labelled = data.select("features", *[(F.col("label") == c).cast("double").alias(f"_is_{c}")
                                           for c in range(N_CLASSES)]).persist()
     try:
+        rows = packed(labelled)
         with ThreadPoolExecutor(max_workers=N_CLASSES) as pool:
-            futures = [pool.submit(boosted_class_model(depth, n_trees, rate, c, leaf).fit, labelled)
+            futures = [pool.submit(boosted_class_model(depth, n_trees, rate, c, leaf).fit, rows)
                        for c in range(N_CLASSES)]
             return [f.result() for f in futures]
     finally:
@@ -253,29 +267,34 @@ def boosted_grid_search(spark: SparkSession, features: DataFrame, work: str,
     first 200 trees of a 250-tree model are the 200-tree model: one fit per
     (depth, rate, fold, class) serves both tree counts, read off through the
     leaf indices.  L1 and L2 have no counterpart in Spark's boosted trees, so
-    points differing only in them tie.
+    points differing only in them tie.  Each fit is stored under ``work`` and
+    reused by a later search there.  A fold that holds out no rows, or all of
+    them, has no score and is not fitted.
     """
     data = with_fold(with_label(fit_rows(features), "classification"), folds)
     prep = Pipeline(stages=preparation_stages()).fit(data)
-    prepared = prep.transform(data).persist()
+    prepared = prep.transform(data).where(F.col("label").isNotNull()).persist()
+    rows = packed(prepared)
+    held_out = [r["fold"] for r in prepared.select("fold").distinct().collect()]
+    scored_folds = sorted(held_out) if len(held_out) > 1 else []
     max_trees = max(GRID_TREES)
-    jobs = list(itertools.product(GRID_DEPTHS, GRID_RATES, range(folds), range(N_CLASSES)))
+    jobs = list(itertools.product(GRID_DEPTHS, GRID_RATES, scored_folds, range(N_CLASSES)))
 
     def fit_one(job):
         depth, rate, k, c = job
-        fit = prepared.where(F.col("fold") != k).select(
+        fit = rows.where(F.col("fold") != k).select(
             "features", (F.col("label") == c).cast("double").alias(f"_is_{c}"))
-        model = boosted_class_model(depth, max_trees, rate, c, leaf=True).fit(fit)
-        path = f"{work}/grid/d{depth}-r{rate}-f{k}-c{c}"
-        model.write().save(path)
-        return job, model, path
+        return job, *sinks.stored_model(
+            spark, f"{work}/depth{depth}-trees{max_trees}-rate{rate}-fold{k}of{folds}-class{c}",
+            lambda: boosted_class_model(depth, max_trees, rate, c, leaf=True).fit(fit),
+            GBTClassificationModel.load)
 
     with ThreadPoolExecutor(max_workers=8) as pool:
         fitted = {job: (model, path) for job, model, path in pool.map(fit_one, jobs)}
 
-    losses = {}
+    losses = {point: [] for point in itertools.product(GRID_DEPTHS, GRID_TREES, GRID_RATES)}
     for depth, rate in itertools.product(GRID_DEPTHS, GRID_RATES):
-        for k in range(folds):
+        for k in scored_folds:
             scored = prepared.where(F.col("fold") == k)
             paths = []
             for c in range(N_CLASSES):
@@ -284,7 +303,7 @@ def boosted_grid_search(spark: SparkSession, features: DataFrame, work: str,
                 paths.append(path)
             margins = prefix_margins(scored, paths, spark, GRID_TREES).persist()
             for n_trees in GRID_TREES:
-                losses.setdefault((depth, n_trees, rate), []).append(
+                losses[depth, n_trees, rate].append(
                     softmax_log_loss(margins, n_trees).first()["log_loss"])
             margins.unpersist()
     prepared.unpersist()

@@ -24,7 +24,6 @@ from sensorframe.session import run_dir, work_dir
 from sensorframe.sources import sinks
 
 ID, SPLIT, C = spec.SUBJECT_ID, spec.SPLIT, spec.CHUNK
-MARKER = "_complete"
 _LOCK = threading.Lock()
 
 
@@ -38,31 +37,15 @@ def model_dir(spark: SparkSession, source_dir: str, kind: str, name: str) -> str
     return work_dir(spark, "models", tables.source_tag(spark, source_dir), kind, name)
 
 
-def _mark_complete(spark: SparkSession, path: str) -> None:
-    spark.range(1).write.parquet(f"{path}/{MARKER}")
-
-
 def stored_model(spark: SparkSession, root: str, fit) -> PipelineModel:
-    """Load the newest completely stored version of a model, or fit and store a new one.
-
-    A version is marked complete only after the whole model is written; a
-    version left by a stopped run is ignored (not deleted), and the refit is
-    stored in a fresh version folder.
-    """
+    """The stored model of ``root``, fitted and stored first if it is missing."""
     with _LOCK:
-        version = sinks.latest_complete(spark, root, MARKER)
-        if version is not None:
-            return PipelineModel.load(f"{version}/model")
-        version = sinks.new_version(root)
-        model = fit()
-        model.write().save(f"{version}/model")
-        _mark_complete(spark, version)
-        return model
+        return sinks.stored_model(spark, root, fit, PipelineModel.load)[0]
 
 
 def _stored_version(spark: SparkSession, source_dir: str, kind: str, name: str) -> str | None:
     """Folder of the newest completely stored version of a model, if any."""
-    return sinks.latest_complete(spark, model_dir(spark, source_dir, kind, name), MARKER)
+    return sinks.latest_complete(spark, model_dir(spark, source_dir, kind, name), sinks.MODEL_MARKER)
 
 
 def _labelled(spark: SparkSession, source_dir: str, kind: str):
@@ -174,10 +157,13 @@ def _chosen_setting(spark: SparkSession, source_dir: str) -> tuple[int, int, flo
 
 
 def grid_search_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The boosted-tree grid search, run once per version of the source tables and stored."""
+    """The boosted-tree grid search, run once per version of the source tables and stored.
+
+    Its fits are stored one by one, so a search that was stopped goes on where it was.
+    """
     root = model_dir(spark, source_dir, "classification", "grid")
     return sinks.materialize(spark, root, lambda: tr.boosted_grid_search(
-        spark, features(spark, source_dir), run_dir(spark, "grid-fits")))
+        spark, features(spark, source_dir), model_dir(spark, source_dir, "classification", "grid-fits")))
 
 
 def train_classifiers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+MODEL_MARKER = "_complete"
 
 
 def write_keyed_parquet(df: DataFrame, path: str, keys: Sequence[str],
@@ -98,6 +99,23 @@ def materialize(spark: SparkSession, root: str, build: Callable[[], DataFrame],
     return spark.read.parquet(version)
 
 
+def stored_model(spark: SparkSession, root: str, fit: Callable, load: Callable):
+    """Load the newest completely stored version of a model, or fit and store a new one.
+
+    Returns the model and its folder.  A version is marked complete only after
+    the whole model is written; a version left by a stopped run is ignored (not
+    deleted), and the refit is stored in a fresh version folder.
+    """
+    version = latest_complete(spark, root, MODEL_MARKER)
+    if version is not None:
+        return load(f"{version}/model"), f"{version}/model"
+    version = new_version(root)
+    model = fit()
+    model.write().save(f"{version}/model")
+    spark.range(1).write.parquet(f"{version}/{MODEL_MARKER}")
+    return model, f"{version}/model"
+
+
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write an intermediate table and continue from the stored copy.
 

@@ -151,3 +151,33 @@ def test_three_probabilities_when_a_class_is_absent(feature_table, name):
     model = tr.fit_model(tr.with_label(tr.fit_rows(table), "classification"), name, "classification")
     pred = tr.score(model, tr.with_label(tr.test_rows(feature_table), "classification"), "classification")
     assert [r[0] for r in pred.select(F.size("probability")).distinct().collect()] == [3]
+
+
+def test_grid_search_over_rows_without_a_change(spark, feature_table, monkeypatch):
+    """The shorter of two tree counts scores as a fit of its own, and a second search reuses the fits."""
+    # Planning the wide feature rows takes most of the time with this setting on.
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+    monkeypatch.setattr(tr, "GRID_DEPTHS", [2])
+    monkeypatch.setattr(tr, "GRID_TREES", [3, 5])
+    monkeypatch.setattr(tr, "GRID_RATES", [0.3])
+    has_change = F.col("Chunk") > 0
+    table = feature_table.withColumn("DiffPrevious", F.when(has_change, F.col("DiffPrevious"))).withColumn(
+        "target", F.when(has_change, F.col("target")))
+    work = tempfile.mkdtemp()
+    found = tr.boosted_grid_search(spark, table, work).toPandas()
+    assert len(found) == 2 * len(tr.GRID_L1) * len(tr.GRID_L2)
+    assert found["chosen"].sum() == 1
+    rows = tr.with_fold(tr.with_label(tr.fit_rows(table), "classification"))
+    data = tr.Pipeline(stages=tr.preparation_stages()).fit(rows).transform(rows).where("label is not null")
+    losses = []
+    for k in range(spec.FOLDS):
+        models = tr.fit_boosted_classes(data.where(F.col("fold") != k), 2, 3, 0.3)
+        combiner = tr.ClassScoreCombiner(inputCols=[f"_raw{c}" for c in range(tr.N_CLASSES)])
+        pred = tr.score(PipelineModel(stages=[*models, combiner]), data.where(F.col("fold") == k), "boosted")
+        losses.append(metrics.log_loss(pred, "label", "probability").first()["log_loss"])
+    short = found[found["n_trees"] == 3]["avg_log_loss"].unique()
+    assert short == pytest.approx([np.mean(losses)])
+    monkeypatch.setattr(tr, "boosted_class_model", None)
+    again = tr.boosted_grid_search(spark, table, work).toPandas()
+    assert again["avg_log_loss"].tolist() == pytest.approx(found["avg_log_loss"].tolist())
+    spark.conf.unset("spark.sql.constraintPropagation.enabled")
