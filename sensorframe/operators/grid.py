@@ -3,7 +3,9 @@
 Ticks are generated per series from its first and last time.  A series of
 months would make one very long ``sequence`` array, so ticks are exploded in
 two steps, first blocks of 288 ticks and then the ticks of each block; no
-generated array holds more than one block.
+generated array holds more than one block.  The blocks are dealt out to a fixed
+number of partitions in between: the table of series is small, and adaptive
+execution would otherwise make all ticks in one task.
 """
 
 from __future__ import annotations
@@ -23,15 +25,21 @@ def _micros(minutes: int) -> int:
     return int(minutes) * 60 * 1_000_000
 
 
-def explode_ticks(df: DataFrame, start: str, end: str, step_minutes: int, out: str) -> DataFrame:
-    """One row per tick ``start + k * step`` with ``k >= 0`` and tick <= ``end``."""
+def explode_ticks(df: DataFrame, keys: Sequence[str], start: str, end: str, step_minutes: int,
+                  out: str) -> DataFrame:
+    """One row per tick ``start + k * step`` with ``k >= 0`` and tick <= ``end``.
+
+    ``df`` has one row per series, named by ``keys``.
+    """
     step = _micros(step_minutes)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_steps = F.floor((F.unix_micros(F.col(end)) - F.unix_micros(F.col(start))) / F.lit(step))
     block = F.lit(TICKS_PER_BLOCK)
     return (
         df.withColumn("_n_steps", n_steps)
         .withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"),
                                                    F.floor(F.col("_n_steps") / block))))
+        .repartition(tasks, *keys, "_block")
         .withColumn("_k", F.explode(F.sequence(
             F.col("_block") * block,
             F.least((F.col("_block") + 1) * block - 1, F.col("_n_steps")))))
@@ -56,7 +64,7 @@ def fill_gaps(readings: DataFrame, keys: Sequence[str], ts: str = spec.TIME, val
         F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.avg(value).alias("_mean"))
     if round_fill:
         stats = stats.withColumn("_mean", F.bround("_mean", 0))
-    ticks = explode_ticks(stats, "_first", "_last", step_minutes, ts).select(*keys, ts, "_mean")
+    ticks = explode_ticks(stats, keys, "_first", "_last", step_minutes, ts).select(*keys, ts, "_mean")
     missing = ticks.join(obs.select(*keys, ts), [*keys, ts], "left_anti")
     return obs.withColumn(filled, F.lit(0.0).cast("float")).unionByName(
         missing.select(*keys, ts, F.col("_mean").alias(value), F.lit(1.0).cast("float").alias(filled)))
@@ -92,7 +100,7 @@ def resample_first(raw: DataFrame, keys: Sequence[str] = (spec.SUBJECT,), ts: st
     )
     series = buckets.groupBy(*keys).agg(
         F.min(out).alias("_from"), F.max(out).alias("_to"), F.avg("_v").alias("_mean"))
-    grid = explode_ticks(series, "_from", "_to", step_minutes, out).select(*keys, out, "_mean")
+    grid = explode_ticks(series, keys, "_from", "_to", step_minutes, out).select(*keys, out, "_mean")
     return grid.join(buckets, [*keys, out], "left").select(
         *keys, out,
         F.coalesce(F.col("_v"), F.col("_mean")).alias(value),

@@ -6,6 +6,7 @@ import math
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from sensorframe import spec
 from sensorframe.models import metrics
@@ -66,6 +67,18 @@ def test_fill_gaps(spark):
     assert set(rounded["Value"]) == {115.0}
 
 
+def test_ticks_of_long_series_are_made_in_many_tasks(spark):
+    series = spark.range(5).select(
+        F.col("id").alias("NumId"), F.lit("2023-01-01").cast("timestamp").alias("a"),
+        F.lit("2023-03-01").cast("timestamp").alias("b"))
+    # Grouping gives adaptive execution a small table that it packs into one partition.
+    series = series.groupBy("NumId").agg(F.min("a").alias("a"), F.max("b").alias("b"))
+    ticks = grid.explode_ticks(series, ["NumId"], "a", "b", 5, "t")
+    sizes = [r["count"] for r in ticks.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert sum(sizes) == 5 * (59 * 288 + 1)
+    assert len(sizes) > 4 and max(sizes) < sum(sizes) / 2
+
+
 def test_resample_first(spark):
     df = spark.createDataFrame([("A", t, v) for t, v in zip(minutes(0, 5, 16, 21), [100.0, 110.0, 131.0, 120.0])],
                                "PatientId string, GlucoseDisplayTime timestamp, Value float")
