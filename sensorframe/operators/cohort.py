@@ -86,8 +86,8 @@ def one_hot_vectors(cohort: DataFrame, indexes: DataFrame, columns=CATEGORY_COLU
 
     A column with k indexed values gives k - 1 positions: 1.0 at the row's
     index, 0.0 elsewhere; the last value and NULL give all zeros.  ``indexes``
-    is the output of :func:`index_categories`, one row per category value, so
-    its lookups are broadcast.
+    is the output of :func:`index_categories`, one row per category value;
+    free text can hold many, so Spark decides by size how to join them.
     """
     c = with_age_group(cohort.distinct()).withColumn("AgeGroup", F.col("AgeGroup").cast("string"))
     sizes = indexes.groupBy().agg(
@@ -97,7 +97,7 @@ def one_hot_vectors(cohort: DataFrame, indexes: DataFrame, columns=CATEGORY_COLU
     for col in columns:
         lookup = indexes.where(F.col("column") == col).select(
             F.col("value").alias(f"_v_{col}"), F.col("idx").alias(f"_i_{col}"))
-        out = out.join(F.broadcast(lookup), F.col(col) == F.col(f"_v_{col}"), "left")
+        out = out.join(lookup, F.col(col) == F.col(f"_v_{col}"), "left")
     vecs = []
     for col, name in zip(columns, names):
         zeros = F.array_repeat(F.lit(0.0), F.greatest(F.col(f"_k_{col}") - 1, F.lit(0)).cast("int"))

@@ -368,9 +368,9 @@ def explain_latest_predictions(spark: SparkSession, source_dir: str, top: int =
         F.min_by("message", "message_id").alias("message"))
     out = ranked.join(latest.select(ID, "predicted_class", "probability_pct"), ID)
     out = out.withColumn("_raw_name", F.regexp_replace("name", "^scaled_", ""))
-    out = out.join(F.broadcast(headlines), out["predicted_class"] == headlines["target_class"], "left").drop(
+    out = out.join(headlines, out["predicted_class"] == headlines["target_class"], "left").drop(
         "target_class")
-    out = out.join(F.broadcast(texts), (out["_raw_name"] == texts["feature"])
+    out = out.join(texts, (out["_raw_name"] == texts["feature"])
                    & (out["predicted_class"] == texts["target_class"]), "left")
     return out.select(ID, C, "predicted_class", "probability_pct", F.col("rank").cast("int"),
                       F.col("name").alias("feature"), "contribution", "headline", "message")

@@ -122,7 +122,7 @@ def latest_chunk_insight(spark: SparkSession, source_dir: str) -> DataFrame:
     messages = tables.table(spark, source_dir, tables.MESSAGES)
     headlines = messages.where(F.col("kind") == "headline").groupBy("target_class").agg(
         F.min_by("message", "message_id").alias("headline"))
-    return latest.join(F.broadcast(headlines), latest["target"] == headlines["target_class"], "left").select(
+    return latest.join(headlines, latest["target"] == headlines["target_class"], "left").select(
         ID, C, "target", "headline")
 
 
