@@ -2,9 +2,11 @@
 
 For every root-to-leaf tag path of a page, text length and punctuation are
 summed over its nodes.  Both ratios are smoothed along the page and fused, and
-paths above a threshold mark the content.  The smallest element that holds it is
-the article; its blocks are the text, without menus, adverts, forms and comments
-that stand inside it.
+paths above a threshold mark the content.  The element that holds most of it is
+the core, which grows to the whole <article> or <main> around it.  Its blocks are
+the text, without menus, adverts, forms and comments that stand inside it.  What
+stands beside the core belongs to the text too: other content, and on pages that
+mark no article also titles and short sections, but not elements made of links.
 """
 
 from __future__ import annotations
@@ -42,29 +44,35 @@ SELF_CLOSING = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
     "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"},
 }
-CONTAINERS = frozenset("article blockquote body div html main section table tbody td tr ul ol dl".split())
+CONTAINERS = frozenset("article body div html main section td".split())
+ARTICLES = frozenset(("article", "main"))
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？；：]")
 # Share of the page's mean score that a path needs, and of the content's text
-# that an element needs to be the article.
+# that an element needs to be the core.
 LEAST_SCORE = 0.5
 LEAST_HELD = 0.8
+# An element beside the core with a larger share of its text in links is a menu.
+MOST_LINKED = 0.5
 
 
 class _Blocks(HTMLParser):
-    """Cuts a page into blocks of text, each with the elements that hold it."""
+    """Cuts a page into blocks of text, each with the elements that hold it and
+    the number of its characters in links."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # name, number, skipped
         self.elements = 0
         self.text: list[str] = []
-        self.blocks: list[tuple[list[tuple[str, int, bool]], str]] = []
+        self.in_link = False
+        self.linked = 0
+        self.blocks: list[tuple[list[tuple[str, int, bool]], str, int]] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
-        self.text = []
         if text and not self.open[-1][2]:
-            self.blocks.append((list(self.open), text))
+            self.blocks.append((list(self.open), text, self.linked))
+        self.text, self.in_link, self.linked = [], False, 0
 
     def _close(self, depth: int) -> None:
         self.end_block()
@@ -73,6 +81,8 @@ class _Blocks(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             self.text.append(" ")
+        if tag == "a":
+            self.in_link = any(k == "href" for k, _ in attrs)
         if tag in VOID or tag in INLINE:
             return
         names = [name for name, _, _ in self.open]
@@ -98,6 +108,8 @@ class _Blocks(HTMLParser):
         self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
+        if tag == "a":
+            self.in_link = False
         if tag in VOID or tag in INLINE:
             return
         for i in range(len(self.open) - 1, 0, -1):
@@ -106,10 +118,12 @@ class _Blocks(HTMLParser):
 
     def handle_data(self, data):
         self.text.append(data)
+        if self.in_link:
+            self.linked += len(" ".join(data.split()))
 
 
 def main_text(html: str) -> str:
-    """The article's blocks, joined by an empty line; "" if there is none."""
+    """The text's blocks, joined by an empty line; "" if there is none."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
@@ -117,9 +131,9 @@ def main_text(html: str) -> str:
     blocks = parser.blocks
     if not blocks:
         return ""
-    paths = ["/".join(name for name, _, _ in held) for held, _ in blocks]
+    paths = ["/".join(name for name, _, _ in held) for held, _, _ in blocks]
     sums = defaultdict(lambda: np.zeros(3))
-    for path, (_, text) in zip(paths, blocks):
+    for path, (_, text, _) in zip(paths, blocks):
         sums[path] += (1, len(text), len(PUNCTUATION.findall(text)))
     ratios = np.array([sums[p][1:] / sums[p][0] for p in paths])
     ratios[:, 1] += 1
@@ -133,14 +147,33 @@ def main_text(html: str) -> str:
     least = LEAST_SCORE * fused.mean()
     content = {p for p, s in scores.items() if np.mean(s) >= least}
     held = defaultdict(int)
-    for path, (elements, text) in zip(paths, blocks):
+    for path, (elements, text, _) in zip(paths, blocks):
         if path in content:
             for name, number, _ in elements:
                 if name in CONTAINERS or not number:
                     held[number] += len(text)
     # Elements are numbered as they open, so the last that holds enough is innermost.
-    article = max(n for n, size in held.items() if size >= LEAST_HELD * held[0])
-    return "\n\n".join(t for elements, t in blocks if any(n == article for _, n, _ in elements))
+    core = max(n for n, size in held.items() if size >= LEAST_HELD * held[0])
+    around = next(e for e, _, _ in blocks if any(n == core for _, n, _ in e))
+    around = around[: 1 + next(i for i, (_, n, _) in enumerate(around) if n == core)]
+    article = next((i for i, (name, _, _) in enumerate(around) if name in ARTICLES), None)
+    if article is not None:
+        around = around[: article + 1]
+    core, outer = around[-1][1], {n for _, n, _ in around}
+    # Blocks beside the core are judged by the largest element that does not hold it.
+    beside = [
+        0 if any(n == core for _, n, _ in elements)
+        else next((n for _, n, _ in elements if n not in outer), -1 - i)
+        for i, (elements, _, _) in enumerate(blocks)
+    ]
+    length, linked, telling = defaultdict(int), defaultdict(int), {0}
+    for path, part, (_, text, links) in zip(paths, beside, blocks):
+        length[part] += len(text)
+        linked[part] += links
+        if article is None or path in content or path.endswith("/h1"):
+            telling.add(part)
+    kept = {n for n in telling if not n or linked[n] <= MOST_LINKED * length[n]}
+    return "\n\n".join(text for part, (_, text, _) in zip(beside, blocks) if part in kept)
 
 
 def extract_text(pages: DataFrame, html: str = "html", out: str = "text") -> DataFrame:

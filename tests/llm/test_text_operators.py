@@ -93,6 +93,25 @@ def test_main_text_of_a_page(html, text):
     assert tag_paths.main_text(html or "") == text
 
 
+LONG = PARAGRAPH.strip()
+MENU = "<div><b>Topics</b><ul><li><a href='/a'>First topic</a><li><a href='/b'>Second topic</a></ul></div>"
+
+
+@pytest.mark.parametrize(("body", "text"), [
+    (f"<article><h1>Title</h1><div><p>{PARAGRAPH * 3}</div><div>Short end</div></article>", ["Title", (PARAGRAPH * 3).strip(), "Short end"]),
+    (f"{MENU}<main><h1>Title</h1><article><section><p>{PARAGRAPH * 3}</section><section><h2>Notes</h2>None</section></article></main>",
+     ["Title", (PARAGRAPH * 3).strip(), "Notes", "None"]),
+    (f"<article><p>Intro<ul><li>{PARAGRAPH}<li>{PARAGRAPH}</ul></article>", ["Intro", LONG, LONG]),
+    (f"<article><p>Intro<table><tr><td>{PARAGRAPH}<td>{PARAGRAPH}</table></article>", ["Intro", LONG, LONG]),
+    (f"<article><p>{PARAGRAPH * 9}</article><article><h2>Second</h2><p>{PARAGRAPH}</article>", [(PARAGRAPH * 9).strip(), "Second", LONG]),
+    (f"{MENU}<h1>Title</h1><article><p>{PARAGRAPH}</article>", ["Title", LONG]),
+    (f"{MENU}<h1>Title</h1><div><div><p>{PARAGRAPH * 3}</div><section>Short end</section></div>", ["Title", (PARAGRAPH * 3).strip(), "Short end"]),
+    (f"{MENU}<div><p>Intro<ul><li>{PARAGRAPH}<li><a href='/c'>More</a></ul></div>", ["Intro", LONG, "More"]),
+])
+def test_main_text_keeps_titles_intros_and_short_sections(body, text):
+    assert tag_paths.main_text(page(body)) == "\n\n".join(text)
+
+
 def test_page_operator_keeps_other_columns(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, page(f"<p>{PARAGRAPH}"), "old")], "page_id long, html string, text string")
     found = tag_paths.extract_text(pages)
