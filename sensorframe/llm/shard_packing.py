@@ -17,8 +17,8 @@ from sensorframe.llm.common import cut_lineage
 
 BUNDLES = 8192
 # A group that takes more of a shard's bytes, words or rows than LARGE is packed
-# on its own; one that takes more than WHOLE is split into parts of that size.
-LARGE, WHOLE = 1 / 64, 1 / 8
+# on its own; one that takes more than a whole shard is split into parts of PART.
+LARGE, PART = 1 / 64, 1 / 8
 LOADS = ("bytes", "words", "rows")
 ROWS_PER_SLICE = 200_000
 
@@ -40,7 +40,7 @@ def assign_shards(documents: DataFrame, shards: int, group: list[str]) -> DataFr
     """Add column ``shard``, from 0, to a table with columns bytes, words and rows.
 
     Rows that agree in the ``group`` columns stay together unless their group
-    exceeds an eighth of a shard.  At most BUNDLES + 3 * shards / LARGE vectors
+    exceeds a shard.  At most BUNDLES + 3 * shards / LARGE vectors
     and the parts of split groups reach the driver, whatever the input's size.
     """
     sums = [F.sum(c).alias(c) for c in LOADS]
@@ -50,9 +50,9 @@ def assign_shards(documents: DataFrame, shards: int, group: list[str]) -> DataFr
     groups = groups.select(
         *group, *LOADS, F.greatest(*(F.col(c) / capacity[c] for c in LOADS)).alias("share")
     )
+    parts = F.when(F.col("share") > 1, F.ceil(F.col("share") / PART)).otherwise(1)
     large = F.broadcast(
-        groups.filter(F.col("share") > LARGE)
-        .select(*group, F.ceil(F.col("share") / WHOLE).cast("int").alias("parts"))
+        groups.filter(F.col("share") > LARGE).select(*group, parts.cast("int").alias("parts"))
     )
     bundle = F.pmod(F.xxhash64(*group), F.lit(BUNDLES))
     part = F.pmod(F.xxhash64(F.lit("part"), "row"), F.col("parts"))

@@ -176,6 +176,19 @@ def test_shards_balance_and_keep_equal_texts_together(spark):
     assert [b for b, s in groups.items() if len(s) > 1] == [b"hot text, copied"]
 
 
+def test_copies_that_fill_half_a_shard_stay_together(spark):
+    texts = [f"text {i} " * (i % 40 + 1) for i in range(600)] + ["half a shard " * 15] * 85
+    rows = shard_packing.shard_documents(documents(spark, texts), 4).collect()
+    loads, groups = Counter(), {}
+    for r in rows:
+        loads[r["shard"]] += r["size"]
+        groups.setdefault(texts[r["doc_id"]], set()).add(r["shard"])
+    half = 85 * len(texts[-1]) / (sum(loads.values()) / 4)
+    assert len(rows) == len(texts) and 0.4 < half < 0.6
+    assert all(len(s) == 1 for s in groups.values())
+    assert max(loads.values()) < 1.1 * min(loads.values())
+
+
 # Made-up credentials in the forms that the patterns look for.
 KEY = "AKIA" + "QWERTYUIOPASDFGH"
 BARE = "abcdefghijKLMNOPQRST0123456789uvwxyzABCD"
