@@ -4,7 +4,7 @@ One zstandard dictionary is trained on toxic text and one on ordinary text.  A
 window of a text is suspect if the toxic dictionary compresses it in clearly
 fewer bytes than the ordinary one; how many fewer is calibrated on labelled
 texts.  The score is the share of toxic texts among labelled ones with as many
-suspect windows.  A window is one word, in lower case and without punctuation,
+suspect windows, each class weighing as much as it does among all labels.  A window is one word, in lower case and without punctuation,
 so that every distinct window of a slice of the corpus is compressed only once.
 """
 
@@ -124,9 +124,10 @@ def _sketch(words: list[str]) -> list[tuple[int, int]]:
     return [(i, int((hashes * np.uint64(f) % np.uint64(4294967291)).min())) for i, f in enumerate(factors)]
 
 
-def fit(texts: list[tuple[str, int]]) -> ToxicityModel:
+def fit(texts: list[tuple[str, int]], weights: tuple[float, float] = (1.0, 1.0)) -> ToxicityModel:
     """Learn from (text, 1 if toxic else 0).
 
+    ``weights`` says how many texts each ordinary and each toxic one stands for.
     Without texts of both classes every score is 0.  Of near copies only the
     first counts, so that a copied text does not make its own words telling.
     """
@@ -144,6 +145,8 @@ def fit(texts: list[tuple[str, int]]) -> ToxicityModel:
     for words, label in sets:
         counts[label].update(set(chain.from_iterable(map(_parts, words))))
     share = n[1] / (n[0] + n[1])
+    ordinary_weight, toxic_weight = weights
+    true_share = n[1] * toxic_weight / (n[0] * ordinary_weight + n[1] * toxic_weight)
 
     def telling(word: str) -> bool:
         a, b = counts[1][word], counts[0][word]
@@ -158,24 +161,26 @@ def fit(texts: list[tuple[str, int]]) -> ToxicityModel:
     # from what ordinary texts hardly ever say.
     toxic = Counter({w: c for w, c in counts[1].items() if telling(w)})
     if not toxic:
-        return ToxicityModel(scores=[share] * (MOST_COUNTED + 1) if share < 0.5 else [0.0] * (MOST_COUNTED + 1))
+        return ToxicityModel(scores=[true_share if true_share < 0.5 else 0.0] * (MOST_COUNTED + 1))
     ordinary = Counter({w: c for w, c in counts[0].items() if w not in toxic})
     model = ToxicityModel(train_dictionary(toxic), train_dictionary(ordinary))
     lengths = model.distances()
     found = {w: lengths(w) for w in set().union(*(words for words, _ in sets))}
     labels = np.array([label for _, label in sets])
+    weight = np.where(labels == 1, toxic_weight, ordinary_weight)
     best = -1.0
     for least_bytes, least_share in product((1, 2, 3, 4), (0.0, 0.2, 0.3, 0.4, 0.5, 0.6)):
         trial = ToxicityModel(model.toxic, model.ordinary, least_bytes, least_share)
         suspect = {w for w, d in found.items() if trial.is_suspect(*d)}
         counted = np.array([min(MOST_COUNTED, len(words & suspect)) for words, _ in sets])
-        right = float(((counted > 0) == labels).mean())
+        right = float(np.average((counted > 0) == labels, weights=weight))
         if right > best:
             best = right
-            trial.scores = np.maximum.accumulate([
-                (labels[counted == k].sum() + share) / ((counted == k).sum() + 1)
-                for k in range(MOST_COUNTED + 1)
-            ]).tolist()
+            # One more text of the sample's mix keeps small counts from certainty.
+            bins = np.arange(MOST_COUNTED + 1)[:, None] == counted
+            toxic_sum = toxic_weight * (bins[:, labels == 1].sum(axis=1) + share)
+            ordinary_sum = ordinary_weight * (bins[:, labels == 0].sum(axis=1) + 1 - share)
+            trial.scores = np.maximum.accumulate(toxic_sum / (toxic_sum + ordinary_sum)).tolist()
             model = trial
     return model
 
@@ -187,16 +192,19 @@ def fit_on_sample(
     """Fit on at most ``max_texts`` labelled texts of each class.
 
     The labels are sampled by a hash of the id, and only the texts of the sample
-    are looked up; they are all that reaches the driver.
+    are looked up; they are all that reaches the driver.  Both classes are counted
+    over all labels, so that scores do not depend on how much was left out.
     """
     ids = labels.select(doc_id, F.col(label).cast("int").alias("label")).distinct()
     chosen = reduce(DataFrame.unionByName, (
         ids.filter(F.col("label") == k).orderBy(F.xxhash64(doc_id), doc_id).limit(max_texts) for k in (0, 1)
     ))
+    counts = {r["label"]: r["count"] for r in ids.groupBy("label").count().collect()}
+    weights = tuple(max(1.0, counts.get(k, 0) / max_texts) for k in (0, 1))
     # At most twice max_texts ids, so that the texts need no shuffle.
     found = documents.select(doc_id, text).join(F.broadcast(chosen), doc_id)
     rows = found.select(doc_id, F.coalesce(text, F.lit("")), "label").collect()
-    return fit([(body, k) for _, body, k in sorted(rows)])
+    return fit([(body, k) for _, body, k in sorted(rows)], weights)
 
 
 class Scorer:

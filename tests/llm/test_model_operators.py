@@ -132,6 +132,28 @@ def test_toxic_texts_are_told_apart(spark):
     assert all(0 <= r["score"] < 0.5 for r in toxicity.with_score(odd, model).collect())
 
 
+def test_scores_keep_the_share_of_toxic_texts_in_a_sample(spark):
+    # Made-up words; "grumbolt" stands in half of the toxic and a twelfth of the
+    # ordinary texts, so that most texts with it are ordinary.
+    rng = random.Random(2)
+    syllables = ["".join(p) for p in product("tnrs", "aeo", "nlr")]
+    rows = []
+    for i in range(3000):
+        toxic = int(i % 10 == 0)
+        words = ["".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(40)]
+        if rng.random() < (1 / 2 if toxic else 1 / 12):
+            words[7] = "grumbolt"
+        rows.append((i, " ".join(words), toxic))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    labels = docs.select("doc_id", "toxic")
+    one = spark.createDataFrame([(1, "grumbolt")], "doc_id long, text string")
+    scores = [
+        toxicity.with_score(one, toxicity.fit_on_sample(docs, labels, max_texts=n)).first()["score"]
+        for n in (3000, 250)
+    ]
+    assert max(scores) < 0.5 and scores[0] == pytest.approx(scores[1], abs=0.1)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "words")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
