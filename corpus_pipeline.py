@@ -27,19 +27,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies.
 
-    Documents without an id cannot be told apart and stay.
+    Rows that share an id or have none are told apart by a stored row number;
+    one without an id stays only if its whole group has none.
     """
-    found = simhash.near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_DISTANCE)
-    copies = found.filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    folder = run_dir(spark, "numbered")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")
+    found = simhash.near_duplicates(
+        numbered.select(key.alias("key"), "text"), jobs.SHINGLE_WORDS, jobs.MAX_DISTANCE, id_column="key"
+    )
+    copies = found.filter(F.col("key.__row") != F.col("component_id.__row")).select("key.__row")
+    return numbered.join(copies, "__row", "left_anti").select(docs.columns)
 
 
 def cover_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with a mark in the place of each credential in their text."""
-    found = credentials.find_credentials(docs)
-    linked = small_side(found.filter(F.size("linked") > 0).select("doc_id", "linked").dropDuplicates(["doc_id"]))
+    # Places depend on the text alone, so they are found again by its digest.
+    digest = F.sha2("text", 256)
+    found = credentials.find_credentials(docs.select(digest.alias("digest"), "text"), "digest")
+    linked = small_side(found.filter(F.size("linked") > 0).select("digest", "linked").dropDuplicates(["digest"]))
     covered = credentials.redact(F.col("text"), F.col("linked"))
-    text = docs.join(linked.withColumnRenamed("doc_id", "__id"), F.col("doc_id") == F.col("__id"), "left")
+    text = docs.join(linked, digest == F.col("digest"), "left")
     return text.withColumn("text", covered).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)
     ).select(docs.columns)

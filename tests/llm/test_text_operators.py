@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sensorframe.llm import credentials, line_frequency, mixing, shard_packing, tag_paths
 from sensorframe.llm.common import count_words
 
@@ -222,6 +223,25 @@ def test_credentials_are_covered(spark):
     assert covered[3] == "[assign removed]' and token=abc"
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in ("red", "blue", "green")]
+    rows = [(1, texts[0]), (1, texts[0]), (4, texts[0]), (None, texts[0]), (4, texts[1]), (None, texts[2]), (None, texts[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, texts[0]), (4, texts[1]), (None, texts[2])])
+
+
+def test_linked_credentials_are_covered_whatever_the_id(spark):
+    # Made-up credentials at different places of texts that share an id or have none.
+    texts = [f"id {KEY} with {BARE} there", f"another id {KEY} with {BARE} there", f"no id {KEY} with {BARE} there", None]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in zip((1, 1, None, None), texts)], "doc_id long, text string, n_chars long")
+    covered = {r["text"] for r in corpus_pipeline.cover_credentials(spark, docs, "").collect()}
+    assert covered == {None, *(
+        f"{start} [access removed] with [credential removed] there" for start in ("id", "another id", "no id")
+    )}
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     assert line_frequency.screen_documents(docs).count() == 0
