@@ -1,10 +1,4 @@
-"""Per-row explanations of the one-vs-rest boosted classifier.
-
-Each class model's trees are stored as tables once (see :mod:`trees`); a
-row's contribution table is its leaf indices (``leafCol``) joined to the
-per-leaf path contributions, which are bounded by the model's size and so
-broadcast.  Bias plus contributions equal the class margin.
-"""
+"""Explanations of the boosted classifier: contributions per row and gain per feature."""
 
 from __future__ import annotations
 
@@ -14,63 +8,26 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorframe.models import trees
-from sensorframe.sources import sinks
-
-
-def class_models(model: PipelineModel) -> list:
-    """The per-class boosted-tree stages of a classifier pipeline, in class order."""
-    return [s for s in model.stages if s.__class__.__name__ == "GBTClassificationModel"]
-
-
-def store_class_trees(spark: SparkSession, model: PipelineModel, root: str) -> list[str]:
-    """Store each per-class boosted model on its own under ``root`` and return the paths.
-
-    Models already stored completely there are reused.
-    """
-    paths = []
-    for c, m in enumerate(class_models(model)):
-        path = f"{root}/trees/c{c}"
-        if not sinks.is_complete(spark, f"{path}/data"):
-            m.write().save(path)
-        paths.append(path)
-    return paths
+from sensorframe.models.boosting import NODE_SCHEMA
 
 
-def contributions(spark: SparkSession, model: PipelineModel, rows: DataFrame, root: str,
-                  keys: Sequence[str], max_depth: int, keep: DataFrame | None = None) -> DataFrame:
+def contributions(model: PipelineModel, rows: DataFrame, keys: Sequence[str],
+                  keep: DataFrame | None = None) -> DataFrame:
     """Per scored row, class and feature index: the summed path contribution.
 
-    Feature -1 is the bias.  All ``rows`` are transformed (per-subject scaling
-    needs whole groups); ``keep`` optionally restricts the explained rows to
-    its keys afterwards.  Columns: keys, feature, contribution, cls.
+    Feature -1 is the bias; bias plus contributions equal the class score.  All
+    ``rows`` are scaled (which needs whole groups); ``keep`` optionally
+    restricts the explained rows to its keys afterwards.  Columns: keys,
+    feature, contribution, cls.
     """
-    keys = list(keys)
-    paths = store_class_trees(spark, model, root)
-    gbts = class_models(model)
-    for c, m in enumerate(gbts):
-        m.setLeafCol(f"_leaf{c}")
-    try:
-        scored = model.transform(rows)
-        if keep is not None:
-            scored = scored.join(keep, keys, "left_semi")
-        out = None
-        for c, path in enumerate(paths):
-            contrib = trees.stored_contributions(spark, path, max_depth)
-            leaves = trees.leaf_indices(scored, f"_leaf{c}", keys)
-            per_row = leaves.join(F.broadcast(contrib), ["tree", "leaf"]).groupBy(*keys, "feature").agg(
-                F.sum("contribution").alias("contribution")).withColumn("cls", F.lit(c))
-            out = per_row if out is None else out.unionByName(per_row)
-        return out
-    finally:
-        for m in gbts:
-            m.setLeafCol("")
+    *preparation, trees = model.stages
+    prepared = PipelineModel(preparation).transform(rows)
+    if keep is not None:
+        prepared = prepared.join(keep, list(keys), "left_semi")
+    return trees.contributions(prepared, keys)
 
 
-def mean_split_gain(spark: SparkSession, model: PipelineModel, root: str) -> DataFrame:
-    """Mean loss reduction per feature index over all split nodes of all class models."""
-    gains = None
-    for path in store_class_trees(spark, model, root):
-        g = trees.split_gains(trees.node_table(spark, path))
-        gains = g if gains is None else gains.unionByName(g)
-    return gains.groupBy("feature").agg(F.avg("gain").alias("gain"))
+def mean_split_gain(spark: SparkSession, model: PipelineModel) -> DataFrame:
+    """Mean loss reduction per feature index over all split nodes of all trees."""
+    nodes = spark.createDataFrame(model.stages[-1].nodes, NODE_SCHEMA)
+    return nodes.where(F.col("feature") >= 0).groupBy("feature").agg(F.avg("gain").alias("gain"))

@@ -5,10 +5,9 @@ features within each subject and split and assemble the 31-wide vector
 (skipping incomplete rows), so a stored model scores a feature table
 directly.  Folds are ``NumId mod 3``, so no subject spans folds.
 
-Three-class boosting is one binary boosted-tree model per class (Spark's
-boosted trees are binary), fitted in parallel threads, with a softmax over
-the three margins.  Model fits run as Spark jobs; only model-sized objects
-reach the driver.
+The three-class boosted trees come from :mod:`boosting`, which fits all folds
+and settings of a search together.  Model fits run as Spark jobs; only
+model-sized objects reach the driver.
 """
 
 from __future__ import annotations
@@ -19,15 +18,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     FMClassifier,
-    GBTClassificationModel,
-    GBTClassifier,
     LogisticRegression,
     MultilayerPerceptronClassifier,
     NaiveBayes,
     OneVsRest,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import FMRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +31,9 @@ from pyspark.sql import functions as F
 
 from sensorframe import spec
 from sensorframe.functions import remap_label
-from sensorframe.models import metrics, trees
-from sensorframe.models.stages import ClassScoreCombiner, SubjectScaler
-from sensorframe.sources import sinks
+from sensorframe.models import boosting, metrics
+from sensorframe.models.boosting import Setting
+from sensorframe.models.stages import BoostedClassifierModel, CompleteRowAssembler, SubjectScaler
 
 ID, SPLIT, C = spec.SUBJECT_ID, spec.SPLIT, spec.CHUNK
 ROW_KEY = [ID, SPLIT, C]
@@ -45,7 +41,7 @@ SEED = spec.SEED
 N_CLASSES = 3
 
 # Settings of the final boosted-tree classifier.
-FINAL_DEPTH, FINAL_TREES, FINAL_RATE = 7, 200, 0.3
+FINAL = Setting(depth=7, trees=200, rate=0.3)
 # The boosted-tree grid: depth x trees x learning rate x L1 x L2 (36 points).
 GRID_DEPTHS = [7]
 GRID_TREES = [200, 250]
@@ -53,9 +49,6 @@ GRID_RATES = [0.4, 0.3, 0.2]
 GRID_L1 = [12.0, 15.0]
 GRID_L2 = [0.2, 0.3, 0.4]
 
-# Rows that one task of a boosting round takes at least.
-ROWS_PER_TASK = 20_000
-
 REGRESSORS = ["linear", "random_forest", "factorization_machine", "boosted_trees"]
 CLASSIFIERS = ["logistic", "random_forest", "boosted_trees"]
 ALTERNATIVES = ["perceptron", "naive_bayes", "fm_one_vs_rest"]
@@ -63,10 +56,9 @@ ALTERNATIVES = ["perceptron", "naive_bayes", "fm_one_vs_rest"]
 
 def preparation_stages(fill: float | None = None) -> list:
     """Per-subject scaling, then assembly of the model vector."""
-    scaler = SubjectScaler(inputCols=list(spec.NUMERIC_FEATURES), outputCols=list(spec.SCALED_FEATURES),
-                           groupCols=[ID, SPLIT], fillValue=float("nan") if fill is None else float(fill))
-    assembler = VectorAssembler(inputCols=list(spec.VECTOR_FEATURES), outputCol="features",
-                                handleInvalid="skip")
+    scaler = SubjectScaler(inputCols=list(spec.NUMERIC_FEATURES), groupCols=[ID, SPLIT],
+                           fillValue=float("nan") if fill is None else float(fill))
+    assembler = CompleteRowAssembler(inputCols=list(spec.INDICATORS))
     return [scaler, assembler]
 
 
@@ -115,49 +107,30 @@ def estimator(name: str, kind: str):
     }[name]()
 
 
-def boosted_class_model(depth: int, n_trees: int, rate: float, cls: int, leaf: bool = False) -> GBTClassifier:
-    """Binary boosted trees for one class against the rest."""
-    gbt = GBTClassifier(maxDepth=depth, maxIter=n_trees, stepSize=rate, seed=SEED, labelCol=f"_is_{cls}")
-    gbt = gbt.setRawPredictionCol(f"_raw{cls}").setProbabilityCol("").setPredictionCol("")
-    if leaf:
-        gbt = gbt.setLeafCol(f"_leaf{cls}")
-    return gbt
-
+def boosting_rows(data: DataFrame, folds: int = spec.FOLDS) -> DataFrame:
+    """Prepared rows as the boosting takes them: features as an array, label and fold."""
+    return with_fold(data, folds).select(vector_to_array("features").alias("features"), "label", "fold")
 
-def packed(rows: DataFrame) -> DataFrame:
-    """Cached rows in no more partitions than their number calls for.
 
-    Boosting runs one job per tree level, thousands in all; on a small table
-    their cost is the number of tasks.
-    """
-    return rows.coalesce(max(1, -(-rows.count() // ROWS_PER_TASK)))
+def fit_boosted(data: DataFrame, setting: Setting = FINAL) -> BoostedClassifierModel:
+    """Boosted trees on prepared, labelled rows."""
+    (fitted,), borders = boosting.fit_models(boosting_rows(data), [setting], len(spec.VECTOR_FEATURES))
+    return BoostedClassifierModel(boosting.node_table(fitted, borders))
 
 
-def fit_boosted_classes(data: DataFrame, depth: int = FINAL_DEPTH, n_trees: int = FINAL_TREES,
-                        rate: float = FINAL_RATE, leaf: bool = False) -> list[GBTClassificationModel]:
-    """Fit the per-class boosted models in parallel threads on prepared data."""
-    labelled = data.select("features", *[(F.col("label") == c).cast("double").alias(f"_is_{c}")
-                                          for c in range(N_CLASSES)]).persist()
-    try:
-        rows = packed(labelled)
-        with ThreadPoolExecutor(max_workers=N_CLASSES) as pool:
-            futures = [pool.submit(boosted_class_model(depth, n_trees, rate, c, leaf).fit, rows)
-                       for c in range(N_CLASSES)]
-            return [f.result() for f in futures]
-    finally:
-        labelled.unpersist()
+def fit_prepared(data: DataFrame, name: str, kind: str, boosted: Setting = FINAL):
+    """Fit a model family on scaled, assembled and labelled rows."""
+    if kind == "classification" and name == "boosted_trees":
+        return fit_boosted(data, boosted)
+    return estimator(name, kind).fit(data)
 
 
 def fit_model(features: DataFrame, name: str, kind: str, fill: float | None = None,
-              boosted: tuple[int, int, float] = (FINAL_DEPTH, FINAL_TREES, FINAL_RATE)) -> PipelineModel:
+              boosted: Setting = FINAL) -> PipelineModel:
     """Fit a model family on a labelled feature table; returns the whole pipeline."""
     prep = Pipeline(stages=preparation_stages(fill)).fit(features)
     data = prep.transform(features).where(F.col("label").isNotNull())
-    if kind == "classification" and name == "boosted_trees":
-        class_models = fit_boosted_classes(data, *boosted)
-        combiner = ClassScoreCombiner(inputCols=[f"_raw{c}" for c in range(N_CLASSES)])
-        return PipelineModel(stages=[*prep.stages, *class_models, combiner])
-    return PipelineModel(stages=[*prep.stages, estimator(name, kind).fit(data)])
+    return PipelineModel(stages=[*prep.stages, fit_prepared(data, name, kind, boosted)])
 
 
 def score(model: PipelineModel, features: DataFrame, kind: str) -> DataFrame:
@@ -203,116 +176,66 @@ def grouped_cross_validation(spark: SparkSession, features: DataFrame, name: str
     sides.  Counts are of assembled rows (incomplete rows are skipped).
     """
     data = with_fold(with_label(fit_rows(features), kind), folds)
-    model_kind = "boosted" if (kind == "classification" and name == "boosted_trees") else kind
     prepared = Pipeline(stages=preparation_stages()).fit(data).transform(data).where(F.col("label").isNotNull())
+    # Scaling stays within a subject and so within a fold, hence rows are prepared once.
+    prepared = prepared.select(*ROW_KEY, "fold", "label", "features").persist()
     sizes = {r["fold"]: r["n"] for r in prepared.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(sizes.values())
+    boosted = held_out_losses(prepared, [FINAL], folds)[FINAL, FINAL.trees] if name == "boosted_trees" and \
+        kind == "classification" else None
 
     def one_fold(k: int) -> tuple:
-        held, fit = data.where(F.col("fold") == k), data.where(F.col("fold") != k)
+        held, fit = prepared.where(F.col("fold") == k), prepared.where(F.col("fold") != k)
         n_held = sizes.get(k, 0)
         value = None
         if n_held and total - n_held:
-            value = cv_score(score(fit_model(fit, name, kind), held, model_kind), kind)
+            value = boosted[k] if boosted else cv_score(score(fit_prepared(fit, name, kind), held, kind), kind)
         return (name, k, n_held, total - n_held, value)
 
     # Folds are independent fits; their Spark jobs run side by side.
     with ThreadPoolExecutor(max_workers=folds) as pool:
         rows = list(pool.map(one_fold, range(folds)))
+    prepared.unpersist()
     scores = [r[4] for r in rows if r[4] is not None]
     rows.append((name, -1, None, None, sum(scores) / len(scores) if len(scores) == folds else None))
     return spark.createDataFrame(rows, CV_SCHEMA)
 
 
-def prefix_margins(scored: DataFrame, class_paths: list[str], spark: SparkSession,
-                   prefixes: list[int]) -> DataFrame:
-    """Per row, class and prefix size K: the margin of the first K trees.
+def held_out_losses(prepared: DataFrame, settings: list[Setting], folds: int = spec.FOLDS,
+                    tree_counts: tuple[int, ...] = ()) -> dict[tuple[Setting, int], dict[int, float]]:
+    """Log loss of each held-out fold by setting and number of trees, all fitted together.
 
-    ``scored`` carries ``_leaf<c>`` arrays; leaf values come from each saved
-    class model.  The leaf-value table is bounded by the model size.
+    A fold that holds out no rows, or all of them, has no loss.  Scaling stays
+    within a subject and so within a fold, hence rows are prepared once.
     """
-    parts = []
-    for c, path in enumerate(class_paths):
-        nodes = trees.node_table(spark, path)
-        values = trees.leaf_values(nodes, trees.tree_weights(spark, path))
-        leaves = trees.leaf_indices(scored, f"_leaf{c}", [*ROW_KEY, "label"])
-        joined = leaves.join(F.broadcast(values), ["tree", "leaf"])
-        parts.append(joined.groupBy(*ROW_KEY, "label").agg(
-            *[F.sum(F.when(F.col("tree") < k, F.col("wvalue")).otherwise(0.0)).alias(f"m{k}") for k in prefixes]
-        ).withColumn("cls", F.lit(c)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def softmax_log_loss(margins: DataFrame, prefix: int) -> DataFrame:
-    """Mean 3-class log loss of softmax(margins of the first ``prefix`` trees)."""
-    m = F.col(f"m{prefix}")
-    per_row = margins.groupBy(*ROW_KEY, "label").agg(
-        F.max(m).alias("_top"),
-        F.collect_list(F.struct("cls", m.alias("m"))).alias("_ms"))
-    lse = F.col("_top") + F.log(F.aggregate("_ms", F.lit(0.0), lambda acc, x: acc + F.exp(x["m"] - F.col("_top"))))
-    true_m = F.aggregate("_ms", F.lit(0.0),
-                         lambda acc, x: acc + F.when(x["cls"] == F.col("label").cast("int"), x["m"]).otherwise(0.0))
-    p = F.exp(true_m - lse)
-    return per_row.agg(F.avg(-F.log(F.greatest(p, F.lit(metrics.PROB_FLOOR)))).alias("log_loss"))
-
-
-def boosted_grid_search(spark: SparkSession, features: DataFrame, work: str,
-                        folds: int = spec.FOLDS) -> DataFrame:
+    data = boosting_rows(prepared, folds)
+    marks = tuple(tree_counts) or tuple({s.trees for s in settings})
+    jobs = [(s, k) for s in settings for k in range(folds)]
+    fitted, _ = boosting.fit_models(data, [s._replace(held_out=k) for s, k in jobs], len(spec.VECTOR_FEATURES), marks)
+    losses = {(s, n): {} for s in settings for n in marks}
+    for n in marks:
+        sizes = {k: f.losses[n][1] for (_, k), f in zip(jobs, fitted) if n in f.losses}
+        for (s, k), f in zip(jobs, fitted):
+            if n in f.losses and 0 < sizes[k] < sum(sizes.values()):
+                losses[s, n][k] = float(f.losses[n][0] / f.losses[n][1])
+    return losses
+
+
+def boosted_grid_search(spark: SparkSession, features: DataFrame, folds: int = spec.FOLDS) -> DataFrame:
     """Mean cross-validated log loss of every point of the boosted-tree grid.
 
-    Boosting is sequential and deterministic here (no subsampling), so the
-    first 200 trees of a 250-tree model are the 200-tree model: one fit per
-    (depth, rate, fold, class) serves both tree counts, read off through the
-    leaf indices.  L1 and L2 have no counterpart in Spark's boosted trees, so
-    points differing only in them tie.  Each fit is stored under ``work`` and
-    reused by a later search there.  A fold that holds out no rows, or all of
-    them, has no score and is not fitted.
+    Boosting is sequential and draws nothing at random, so the first 200 trees
+    of a 250-tree model are the 200-tree model: one fit per fold serves both
+    tree counts.
     """
-    data = with_fold(with_label(fit_rows(features), "classification"), folds)
-    prep = Pipeline(stages=preparation_stages()).fit(data)
-    prepared = prep.transform(data).where(F.col("label").isNotNull()).persist()
-    rows = packed(prepared)
-    held_out = [r["fold"] for r in prepared.select("fold").distinct().collect()]
-    scored_folds = sorted(held_out) if len(held_out) > 1 else []
-    max_trees = max(GRID_TREES)
-    jobs = list(itertools.product(GRID_DEPTHS, GRID_RATES, scored_folds, range(N_CLASSES)))
-
-    def fit_one(job):
-        depth, rate, k, c = job
-        fit = rows.where(F.col("fold") != k).select(
-            "features", (F.col("label") == c).cast("double").alias(f"_is_{c}"))
-        return job, *sinks.stored_model(
-            spark, f"{work}/depth{depth}-trees{max_trees}-rate{rate}-fold{k}of{folds}-class{c}",
-            lambda: boosted_class_model(depth, max_trees, rate, c, leaf=True).fit(fit),
-            GBTClassificationModel.load)
-
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        fitted = {job: (model, path) for job, model, path in pool.map(fit_one, jobs)}
-
-    losses = {point: [] for point in itertools.product(GRID_DEPTHS, GRID_TREES, GRID_RATES)}
-    for depth, rate in itertools.product(GRID_DEPTHS, GRID_RATES):
-        for k in scored_folds:
-            scored = prepared.where(F.col("fold") == k)
-            paths = []
-            for c in range(N_CLASSES):
-                model, path = fitted[(depth, rate, k, c)]
-                scored = model.transform(scored)
-                paths.append(path)
-            margins = prefix_margins(scored, paths, spark, GRID_TREES).persist()
-            for n_trees in GRID_TREES:
-                losses[depth, n_trees, rate].append(
-                    softmax_log_loss(margins, n_trees).first()["log_loss"])
-            margins.unpersist()
-    prepared.unpersist()
+    data = with_label(fit_rows(features), "classification")
+    prepared = Pipeline(stages=preparation_stages()).fit(data).transform(data).where(F.col("label").isNotNull())
+    settings = [Setting(depth, max(GRID_TREES), rate, l1, l2, min_weight=0.0)
+                for depth, rate, l1, l2 in itertools.product(GRID_DEPTHS, GRID_RATES, GRID_L1, GRID_L2)]
     rows = []
-    for (depth, n_trees, rate), vals in losses.items():
-        ok = [v for v in vals if v is not None]
-        avg = sum(ok) / len(ok) if ok else None
-        for l1, l2 in itertools.product(GRID_L1, GRID_L2):
-            rows.append((depth, n_trees, rate, l1, l2, avg))
+    for (s, n_trees), by_fold in held_out_losses(prepared, settings, folds, tuple(GRID_TREES)).items():
+        mean = sum(by_fold.values()) / len(by_fold) if by_fold else None
+        rows.append((s.depth, n_trees, s.rate, s.l1, s.l2, mean))
 
     def rank(r):
         return (r[5] is None, r[5] if r[5] is not None else 0.0, r[1], -r[2], r[3], r[4], r[0])

@@ -39,6 +39,29 @@ def subject_zscore(features: DataFrame, keys: Sequence[str] = (spec.SUBJECT_ID,
     return out
 
 
+def subject_zscore_array(features: DataFrame, keys: Sequence[str], columns: Sequence[str], out: str,
+                         fill: float | None = None) -> DataFrame:
+    """The scores of :func:`subject_zscore` as one array column.
+
+    Catalyst derives constraints from every computed column of a plan and
+    compares them all with each other, which takes minutes for dozens of such
+    columns under several filters.  Arrays of statistics, joined by key, keep
+    planning short.
+    """
+    x = [F.col(c).cast("double") for c in columns]
+    stats = features.groupBy(*keys).agg(F.array(*[F.avg(v) for v in x]).alias("_mean"),
+                                        F.array(*[F.stddev_samp(v) for v in x]).alias("_sd"))
+    stats = features.join(stats, list(keys), "left").select(
+        *[features[c] for c in features.columns], "_mean", "_sd", F.array(*x).alias("_x"))
+
+    def score(value, i):
+        mean, sd = F.get("_mean", i), F.get("_sd", i)
+        z = F.when(~_constant(sd, mean), (value - mean) / sd)
+        return z if fill is None else F.coalesce(z, F.lit(float(fill)))
+
+    return stats.withColumn(out, F.transform("_x", score)).drop("_x", "_mean", "_sd")
+
+
 def global_standard_scale(features: DataFrame, columns: Sequence[str] = tuple(spec.NUMERIC_FEATURES),
                           prefix: str = "z_") -> DataFrame:
     """Standardise each feature over the whole table, after dropping rows with

@@ -18,6 +18,7 @@ from sensorframe import spec
 from sensorframe.functions import unmap_label
 from sensorframe.models import explain, metrics
 from sensorframe.models import training as tr
+from sensorframe.models.boosting import Setting
 from sensorframe.models.stages import SubjectScaler
 from sensorframe.plans import pipeline, tables
 from sensorframe.session import run_dir, work_dir
@@ -150,20 +151,16 @@ def train_regressors(spark: SparkSession, source_dir: str) -> DataFrame:
         rows, "model string, n_test bigint, rmse double, mse double, r2 double, mae double, var double")
 
 
-def _chosen_setting(spark: SparkSession, source_dir: str) -> tuple[int, int, float]:
-    grid = grid_search_table(spark, source_dir)
-    best = grid.where("chosen").first()
-    return int(best["max_depth"]), int(best["n_trees"]), float(best["learning_rate"])
+def grid_classifier(spark: SparkSession, source_dir: str) -> PipelineModel:
+    """The boosted-tree classifier with the grid's chosen setting, stored once."""
+    def fit() -> PipelineModel:
+        best = grid_search(spark, source_dir).where("chosen").first()
+        setting = Setting(best["max_depth"], best["n_trees"], best["learning_rate"], best["l1"], best["l2"],
+                          min_weight=0.0)
+        rows, _ = _labelled(spark, source_dir, "classification")
+        return tr.fit_model(rows, "boosted_trees", "classification", boosted=setting)
 
-
-def grid_search_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The boosted-tree grid search, run once per version of the source tables and stored.
-
-    Its fits are stored one by one, so a search that was stopped goes on where it was.
-    """
-    root = model_dir(spark, source_dir, "classification", "grid")
-    return sinks.materialize(spark, root, lambda: tr.boosted_grid_search(
-        spark, features(spark, source_dir), model_dir(spark, source_dir, "classification", "grid-fits")))
+    return stored_model(spark, model_dir(spark, source_dir, "classification", "boosted_trees"), fit)
 
 
 def train_classifiers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -175,10 +172,7 @@ def train_classifiers(spark: SparkSession, source_dir: str) -> DataFrame:
         root = model_dir(spark, source_dir, "classification", name)
         report = run_dir(spark, f"classification-{name}")
         if name == "boosted_trees":
-            setting = _chosen_setting(spark, source_dir)
-            model = stored_model(spark, root, lambda s=setting: tr.fit_model(
-                fit, "boosted_trees", "classification", boosted=s))
-            kind = "boosted"
+            model, kind = grid_classifier(spark, source_dir), "boosted"
         else:
             cv = tr.grouped_cross_validation(spark, feats, name, "classification")
             cv.write.parquet(f"{report}/cv")
@@ -199,8 +193,12 @@ def train_classifiers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def grid_search(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Mean cross-validated log loss of the 36 boosted-tree settings and the chosen one."""
-    return grid_search_table(spark, source_dir)
+    """Mean cross-validated log loss of the 36 boosted-tree settings and the chosen one.
+
+    The search runs once per version of the source tables and is stored.
+    """
+    root = model_dir(spark, source_dir, "classification", "grid")
+    return sinks.materialize(spark, root, lambda: tr.boosted_grid_search(spark, features(spark, source_dir)))
 
 
 def grouped_cross_validation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -291,9 +289,8 @@ def _feature_names(spark: SparkSession) -> DataFrame:
 
 
 def feature_importance_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Features of the final classifier by mean split gain over all trees of all classes."""
-    model = final_classifier(spark, source_dir)
-    gains = explain.mean_split_gain(spark, model, run_dir(spark, "tree-tables"))
+    """Features of the grid's chosen classifier by mean split gain over all trees of all classes."""
+    gains = explain.mean_split_gain(spark, grid_classifier(spark, source_dir))
     report = gains.join(
         F.broadcast(_feature_names(spark)), "feature").select(F.col("name").alias("Feature"), "gain")
     report = report.orderBy(F.desc("gain"), F.asc("Feature"))
@@ -301,27 +298,21 @@ def feature_importance_report(spark: SparkSession, source_dir: str) -> DataFrame
     return report
 
 
-def _contributions(spark: SparkSession, source_dir: str, model: PipelineModel,
-                   rows: DataFrame, keep: DataFrame | None = None) -> DataFrame:
-    return explain.contributions(spark, model, rows, run_dir(spark, "tree-tables"), tr.ROW_KEY,
-                                 tr.FINAL_DEPTH, keep)
-
-
 def prediction_contributions(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every scored test chunk, each feature's contribution to each class score."""
     model = final_classifier(spark, source_dir)
     _, test = _labelled(spark, source_dir, "classification")
-    contrib = _contributions(spark, source_dir, model, test)
+    contrib = explain.contributions(model, test.where("label is not null"), tr.ROW_KEY)
     named = contrib.join(F.broadcast(_feature_names(spark)), "feature")
     return named.where((F.col("contribution") != 0) | (F.col("feature") == -1)).select(
         *tr.ROW_KEY, unmap_label("cls").alias("class"), F.col("name").alias("feature"), "contribution")
 
 
-def _history_model(model: PipelineModel) -> PipelineModel:
+def history_model(model: PipelineModel) -> PipelineModel:
     """The same model with scaling over each subject's whole history."""
     first = model.stages[0]
-    whole = SubjectScaler(inputCols=first.getInputCols(), outputCols=first.getOutputCols(),
-                          groupCols=[ID], fillValue=first.getOrDefault(first.fillValue))
+    whole = SubjectScaler(inputCols=first.getInputCols(), groupCols=[ID],
+                          fillValue=first.getOrDefault(first.fillValue))
     return PipelineModel(stages=[whole, *model.stages[1:]])
 
 
@@ -330,30 +321,39 @@ def _split_order() -> F.Column:
     return F.when(F.col(SPLIT) == "test", 3).when(F.col(SPLIT) == "val", 2).otherwise(1)
 
 
-def _latest_scored(spark: SparkSession, source_dir: str):
-    model = _history_model(final_classifier(spark, source_dir))
-    feats = tr.with_label(features(spark, source_dir), "classification")
-    scored = tr.score(model, feats, "boosted")
-    order = F.struct(F.col(C), _split_order())
+def latest_scored(model: PipelineModel, chunks: DataFrame) -> DataFrame:
+    """Per subject, the latest chunk that can be scored with its predicted class.
+
+    Chunk numbers restart in each split, so the split decides first.
+    """
+    scored = tr.score(model, chunks, "boosted")
+    order = F.struct(_split_order(), F.col(C))
     latest = scored.groupBy(ID).agg(F.max_by(F.struct(*scored.columns), order).alias("_l")).select("_l.*")
     p = F.try_element_at("probability", F.col("prediction") + 1)
-    return model, latest.select(
+    return latest.select(
         *tr.ROW_KEY, unmap_label("prediction").alias("predicted_class"), F.col("prediction").alias("_cls"),
         F.floor(F.lit(100.0) * p).cast("int").alias("probability_pct"))
 
 
 def latest_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per subject, the predicted trend class and whole-percent probability of its latest chunk."""
-    _, latest = _latest_scored(spark, source_dir)
-    return latest.select(ID, C, "predicted_class", "probability_pct")
+    model = history_model(final_classifier(spark, source_dir))
+    chunks = tr.with_label(features(spark, source_dir), "classification")
+    return latest_scored(model, chunks).select(ID, C, "predicted_class", "probability_pct")
 
 
 def explain_latest_predictions(spark: SparkSession, source_dir: str, top: int = 5) -> DataFrame:
     """Per subject, the latest chunk's prediction and the five features that pushed it most."""
-    model, latest = _latest_scored(spark, source_dir)
-    latest = sinks.stage(latest, run_dir(spark, "latest-predictions"))
-    history = tr.with_label(features(spark, source_dir), "classification")
-    contrib = _contributions(spark, source_dir, model, history, keep=latest.select(*tr.ROW_KEY))
+    model = history_model(final_classifier(spark, source_dir))
+    chunks = tr.with_label(features(spark, source_dir), "classification")
+    return explain_latest(spark, model, chunks, tables.table(spark, source_dir, tables.MESSAGES), top)
+
+
+def explain_latest(spark: SparkSession, model: PipelineModel, chunks: DataFrame, messages: DataFrame,
+                   top: int = 5) -> DataFrame:
+    """The ``top`` features behind each subject's latest prediction, with display texts."""
+    latest = sinks.stage(latest_scored(model, chunks), run_dir(spark, "latest-predictions"))
+    contrib = explain.contributions(model, chunks, tr.ROW_KEY, keep=latest.select(*tr.ROW_KEY))
     contrib = contrib.join(latest.select(*tr.ROW_KEY, F.col("_cls").alias("cls")), [*tr.ROW_KEY, "cls"])
     # A feature on no decision path contributes 0 and still takes part in the ranking.
     every = latest.select(*tr.ROW_KEY, F.posexplode(F.array(*(F.lit(n) for n in spec.VECTOR_FEATURES))).alias(
@@ -361,7 +361,6 @@ def explain_latest_predictions(spark: SparkSession, source_dir: str, top: int =
     named = every.join(contrib.drop("cls"), [*tr.ROW_KEY, "feature"], "left").fillna(0.0, ["contribution"])
     w = Window.partitionBy(ID).orderBy(F.desc("contribution"), F.asc("name"))
     ranked = named.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
-    messages = tables.table(spark, source_dir, tables.MESSAGES)
     headlines = messages.where(F.col("kind") == "headline").groupBy("target_class").agg(
         F.min_by("message", "message_id").alias("headline"))
     texts = messages.where(F.col("kind") == "feature_message").groupBy("feature", "target_class").agg(

@@ -18,7 +18,7 @@ from sensorframe import spec
 from sensorframe.models import explain, metrics
 from sensorframe.models import training as tr
 
-SMALL_BOOST = (3, 10, 0.3)
+SMALL_BOOST = tr.Setting(3, 10, 0.3)
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +63,7 @@ def test_boosted_probabilities_and_prediction(boosted, feature_table):
 
 def test_contributions_add_up_to_class_scores(spark, boosted, feature_table):
     test = tr.with_label(tr.test_rows(feature_table), "classification")
-    contrib = explain.contributions(spark, boosted, test, tempfile.mkdtemp(), tr.ROW_KEY, SMALL_BOOST[0])
+    contrib = explain.contributions(boosted, test, tr.ROW_KEY)
     sums = contrib.groupBy(*tr.ROW_KEY, "cls").agg(F.sum("contribution").alias("total"))
     raw = tr.score(boosted, test, "boosted").select(*tr.ROW_KEY, F.posexplode("raw").alias("cls", "score"))
     joined = sums.join(raw, [*tr.ROW_KEY, "cls"]).toPandas()
@@ -83,7 +83,7 @@ def test_reloaded_model_scores_the_same(spark, boosted, feature_table):
 
 
 def test_gain_is_per_used_feature_and_non_negative(spark, boosted):
-    gains = explain.mean_split_gain(spark, boosted, tempfile.mkdtemp()).toPandas()
+    gains = explain.mean_split_gain(spark, boosted).toPandas()
     assert (gains["gain"] >= 0).all()
     assert set(gains["feature"]) <= set(range(len(spec.VECTOR_FEATURES)))
 
@@ -141,7 +141,7 @@ def test_rows_without_a_change_count_in_scaling_only(feature_table):
     keys = fit.where("label is not null").select(*tr.ROW_KEY)
     whole = model.stages[0].transform(tr.fit_rows(feature_table)).join(keys, tr.ROW_KEY)
     kept = model.stages[0].transform(fit).join(keys, tr.ROW_KEY)
-    columns = [*tr.ROW_KEY, *spec.SCALED_FEATURES]
+    columns = [*tr.ROW_KEY, "scaled"]
     assert whole.select(columns).exceptAll(kept.select(columns)).count() == 0
 
 
@@ -154,30 +154,23 @@ def test_three_probabilities_when_a_class_is_absent(feature_table, name):
 
 
 def test_grid_search_over_rows_without_a_change(spark, feature_table, monkeypatch):
-    """The shorter of two tree counts scores as a fit of its own, and a second search reuses the fits."""
-    # Planning the wide feature rows takes most of the time with this setting on.
-    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+    """Every point of the grid is a fit of its own, and the shorter tree count scores as its own fit."""
     monkeypatch.setattr(tr, "GRID_DEPTHS", [2])
     monkeypatch.setattr(tr, "GRID_TREES", [3, 5])
     monkeypatch.setattr(tr, "GRID_RATES", [0.3])
     has_change = F.col("Chunk") > 0
     table = feature_table.withColumn("DiffPrevious", F.when(has_change, F.col("DiffPrevious"))).withColumn(
         "target", F.when(has_change, F.col("target")))
-    work = tempfile.mkdtemp()
-    found = tr.boosted_grid_search(spark, table, work).toPandas()
-    assert len(found) == 2 * len(tr.GRID_L1) * len(tr.GRID_L2)
+    found = tr.boosted_grid_search(spark, table).toPandas()
+    assert len(found) == found["avg_log_loss"].nunique() == 2 * len(tr.GRID_L1) * len(tr.GRID_L2)
     assert found["chosen"].sum() == 1
     rows = tr.with_fold(tr.with_label(tr.fit_rows(table), "classification"))
-    data = tr.Pipeline(stages=tr.preparation_stages()).fit(rows).transform(rows).where("label is not null")
+    point = found[found["n_trees"] == 3].iloc[0]
+    setting = tr.Setting(2, 3, 0.3, point["l1"], point["l2"], min_weight=0.0)
     losses = []
     for k in range(spec.FOLDS):
-        models = tr.fit_boosted_classes(data.where(F.col("fold") != k), 2, 3, 0.3)
-        combiner = tr.ClassScoreCombiner(inputCols=[f"_raw{c}" for c in range(tr.N_CLASSES)])
-        pred = tr.score(PipelineModel(stages=[*models, combiner]), data.where(F.col("fold") == k), "boosted")
+        model = tr.fit_model(rows.where(F.col("fold") != k), "boosted_trees", "classification", boosted=setting)
+        pred = tr.score(model, rows.where(F.col("fold") == k), "boosted")
         losses.append(metrics.log_loss(pred, "label", "probability").first()["log_loss"])
-    short = found[found["n_trees"] == 3]["avg_log_loss"].unique()
-    assert short == pytest.approx([np.mean(losses)])
-    monkeypatch.setattr(tr, "boosted_class_model", None)
-    again = tr.boosted_grid_search(spark, table, work).toPandas()
-    assert again["avg_log_loss"].tolist() == pytest.approx(found["avg_log_loss"].tolist())
-    spark.conf.unset("spark.sql.constraintPropagation.enabled")
+    # Bins are cut over all folds together in a search, so the fits may differ a little.
+    assert point["avg_log_loss"] == pytest.approx(np.mean(losses), rel=0.02)
