@@ -5,7 +5,10 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +25,7 @@ from sensorframe.llm import (
     simhash,
     tag_paths,
     toxicity,
+    turn_repair,
 )
 from sensorframe.llm.common import count_words, cut_lineage, read_table
 
@@ -76,6 +80,56 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     return chats.mapInArrow(run, schema)
 
 
+def repair_digests(turns: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Faults, cost and result of repairing each conversation that has turns.
+
+    ``order`` starts with the turn number; gaps counts the numbers that no turn
+    has.  Each conversation is read in order, one turn at a time.
+    """
+    repaired = turn_repair.repair(turns, order)
+    schema = (
+        "conv_id long, gaps long, blank long, duplicate long, truncated long, illegal long, cost long,"
+        " audit string, repaired_sha256 string"
+    )
+    names = [part.split()[0] for part in schema.split(",")]
+    kinds = [*[pa.int64()] * 7, pa.string(), pa.string()]
+    price = {"K": 0, "R": turn_repair.REROLE, "D": turn_repair.DELETE, "I": turn_repair.INSERT}
+
+    def turns_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            yield from batch.to_pylist()
+
+    def summary(conv_id: int, rows: Iterator[dict]) -> tuple:
+        faults, numbers, edits, digest = Counter(), [], [], hashlib.sha256()
+        illegal = cost = different = 0
+        initial, line = None, ""
+        for row in rows:
+            faults[row["fault"]] += 1
+            pair, initial = (initial, row["role"][:1]), row["role"][:1]
+            illegal += pair[0] is not None and "".join(pair) not in ("su", "ua", "au")
+            if row["number"] is not None and row["number"] not in numbers[-1:]:
+                numbers = [*numbers[:1], row["number"]]
+                different += 1
+            edits.append(row["edits"])
+            cost += sum(map(price.get, row["edits"]))
+            cost += turn_repair.TRUNCATED * (row["fault"] == "truncated" and "D" not in row["edits"])
+            for turn in row["repaired"]:
+                digest.update(f"{line}{turn['role']}:{turn['text']}".encode())
+                line = "\n"
+        gaps = numbers[-1] - numbers[0] + 1 - different if numbers else 0
+        return (conv_id, gaps, faults["blank"], faults["duplicate"], faults["truncated"], illegal, cost,
+                "".join(edits), digest.hexdigest())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (summary(i, rows) for i, rows in groupby(turns_of(batches), itemgetter("conv_id")))
+        while part := list(islice(found, 1000)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*part), kinds)], names=names)
+
+    rows = repaired.repartition("conv_id").sortWithinPartitions("conv_id", *order)
+    return rows.select("conv_id", F.col(order[0]).alias("number"), "role", "fault", "edits", "repaired").mapInArrow(
+        run, schema)
+
+
 def token_digests(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded to tokens and decoded again, as digests.
 
