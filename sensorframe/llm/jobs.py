@@ -20,10 +20,12 @@ from sensorframe.llm import (
     credentials,
     curves,
     line_frequency,
+    line_quality,
     mixing,
     shard_packing,
     simhash,
     tag_paths,
+    token_alignment,
     toxicity,
     turn_repair,
 )
@@ -144,9 +146,9 @@ def token_digests(spark: SparkSession, source_dir: str, tokenizer_dir: str | Non
     )
 
 
-def held_out(doc_id: str = "doc_id"):
-    """True for the fifth of the documents whose labels no model sees."""
-    return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
+def held_out(doc_id: str = "doc_id", parts: int = 5, part: int = 0):
+    """True for the share of the documents, a fifth by default, whose labels no model sees."""
+    return F.crc32(F.col(doc_id).cast("string")) % parts == part
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
@@ -165,6 +167,26 @@ def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def score_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The probability of good quality of every document, and whether it reaches 0.7."""
+    documents = read_table(spark, source_dir, "documents")
+    unseen = held_out(parts=4, part=2)
+    labels = read_table(spark, source_dir, "labels").filter(~unseen).select("doc_id", "quality")
+    model = line_quality.fit_on_sample(documents.select("doc_id", "text"), labels)
+    scored = line_quality.with_quality(documents, model, keep=["doc_id"])
+    return scored.select(
+        "doc_id", unseen.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def align_tokenizers(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document.
+
+    ``tokenizer_dir`` holds both tokenizers; TOKENIZER_DIR names it by default.
+    """
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return token_alignment.alignment_report(documents, tokenizer_dir or os.environ["TOKENIZER_DIR"])
+
+
 def mix_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """The words that a mix with target weights takes of every document."""
     documents = cut_lineage(read_table(spark, source_dir, "documents").select(
