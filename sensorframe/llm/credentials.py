@@ -144,13 +144,17 @@ def redact(text: Column, linked: Column) -> Column:
     ``linked`` holds the text's linked spans, or null.  Assignments too short to
     be a secret stay as they are.
     """
-    last_first = F.reverse(F.array_sort(linked))
-    covered = F.when(
-        F.size(linked) > 0,
-        F.aggregate(last_first, text, lambda t, s: F.concat(
-            F.substring(t, F.lit(1), s["start"]), F.lit("[credential removed]"),
-            F.substring(t, s["end"] + 1, F.length(t)),
-        )),
-    ).otherwise(text)
+    # Spans may overlap: what an earlier one covers is neither written again nor marked twice.
+    def step(done: Column, span: Column) -> Column:
+        gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
+        mark = F.concat(done["out"], gap, F.lit("[credential removed]"))
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
+                        F.when(span["start"] >= done["at"], mark).otherwise(done["out"]).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    covered = F.when(F.size(linked) > 0, F.aggregate(
+        F.array_sort(linked), start, step,
+        lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))),
+    )).otherwise(text)
     patterns = {k: STRONG[k][0] for k in STRONG} | {"assign": ASSIGN.replace("=-]+)", "=-]{6,}+)")}
     return reduce(lambda t, k: F.regexp_replace(t, patterns[k], f"[{k} removed]"), patterns, covered)
