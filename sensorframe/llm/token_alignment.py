@@ -38,9 +38,13 @@ from sensorframe.llm.common import cut_lineage
 FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 # No token of either kind spans a space that stands alone.
 STRETCHES = re.compile(r"(?<=\S) (?=\S)").split
-MAX_STRETCHES = 400_000
+MAX_STRETCHES = 300_000
+# The tokenizers' own results are large, so that few stretches are encoded at once.
+AT_ONCE = 5_000
+# Pairs of ids that are sent to every task, at 24 bytes each; more of them are joined with a shuffle.
+MOST_PAIRS = 2_000_000
 # Characters that are aligned at once; a longer text is aligned alone.
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 1_000_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -91,16 +95,20 @@ class Tokenizers:
 
     def encode(self, texts: list[str]) -> tuple[pa.ListArray, pa.ListArray]:
         """The ids of each text by both tokenizers, the first of which gets a space in front."""
-        encoded = self.byte_level.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)
-        return (pa.array([e.ids for e in encoded], pa.list_(pa.int32())),
-                pa.array(self.pieces.encode(texts, num_threads=1), pa.list_(pa.int32())))
+        kind, found = pa.list_(pa.int32()), ([pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.list_(pa.int32()))])
+        for start in range(0, len(texts), AT_ONCE):
+            part = texts[start : start + AT_ONCE]
+            encoded = self.byte_level.encode_batch_fast([f" {t}" for t in part], add_special_tokens=False)
+            found[0].append(pa.array([e.ids for e in encoded], kind))
+            found[1].append(pa.array(self.pieces.encode(part, num_threads=1), kind))
+        return pa.concat_arrays(found[0]), pa.concat_arrays(found[1])
 
 
 def rebuilt(ids: pa.ListArray, vocabulary: pa.Array, texts: list[str]) -> list[bool]:
     """Whether the tokens' bytes, put together, are a space and the text."""
     tokens = vocabulary.take(ids.flatten())
     ends = np.append(0, np.cumsum(pc.binary_length(tokens).to_numpy(zero_copy_only=False), dtype=np.int64))
-    data = b"".join(tokens.to_pylist())
+    data = pc.binary_join(grouped(tokens, np.array([len(tokens)])), b"")[0].as_py()
     borders = ends[ids.offsets.to_numpy()].tolist()
     return [data[a:b] == b" " + t.encode() for a, b, t in zip(borders, borders[1:], texts)]
 
@@ -233,7 +241,8 @@ def pair_counts(linked: DataFrame) -> DataFrame:
         F.sum("count_all").alias("count"))
     counts = cut_lineage(counts.withColumn("b", F.col("pair") % PAIR))
     most = counts.groupBy("b").agg(F.max("count").alias("most"))
-    return counts.join(most, "b").select("pair", "count", (F.col("count") == F.col("most")).alias("best"))
+    found = cut_lineage(counts.join(most, "b").select("pair", "count", (F.col("count") == F.col("most")).alias("best")))
+    return F.broadcast(found) if found.limit(MOST_PAIRS + 1).count() <= MOST_PAIRS else found
 
 
 def alignment_report(documents: DataFrame, folder: str) -> DataFrame:
