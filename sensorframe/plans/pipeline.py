@@ -96,23 +96,26 @@ class FeaturePipeline:
     ``root`` and reads them back: both feed several consumers (the gap fill
     reads the splits three times, flags and chunks read the filled series
     twice), so storing them keeps each raw scan to one and cuts lineage.
+    ``raw`` and ``cohort`` replace the folder's tables, to run over a part of them.
     ``stored=False`` keeps every stage in one lazy plan.  ``clustered=True``
     writes the split tables clustered by subject, for jobs that publish them.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None,
-                 stored: bool = True, clustered: bool = False):
+                 stored: bool = True, clustered: bool = False, raw: DataFrame | None = None,
+                 cohort: DataFrame | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.stored = stored
         self.clustered = clustered
         self.root = root or run_dir(spark, "features")
+        self._raw, self._cohort = raw, cohort
 
     def raw(self) -> DataFrame:
-        return tables.raw_export(self.spark, self.source_dir)
+        return tables.raw_export(self.spark, self.source_dir) if self._raw is None else self._raw
 
     def cohort(self) -> DataFrame:
-        return tables.cohort(self.spark, self.source_dir)
+        return tables.cohort(self.spark, self.source_dir) if self._cohort is None else self._cohort
 
     def splits(self) -> DataFrame:
         df = split_readings(self.raw(), self.cohort())

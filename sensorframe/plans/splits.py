@@ -15,8 +15,9 @@ from sensorframe.operators.chunks import SUMMARY_COLUMNS, night_poincare
 from sensorframe.operators.scale import global_standard_scale as global_scale
 from sensorframe.plans import pipeline, tables
 from sensorframe.plans.pipeline import FeaturePipeline
-from sensorframe.session import run_dir
+from sensorframe.session import run_dir, use_utc
 from sensorframe.sources import sinks
+from sensorframe.sources.readers import read_csv_cohort, read_csv_readings
 
 S, ID, SPLIT, T, V, C = spec.SUBJECT, spec.SUBJECT_ID, spec.SPLIT, spec.TIME, spec.VALUE, spec.CHUNK
 
@@ -29,6 +30,18 @@ def ingest_split_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     return FeaturePipeline(spark, source_dir, clustered=True).splits().select(ID, S, T, V, SPLIT)
 
 
+def ingest_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings of :func:`ingest_split_readings` from a folder of CSV files.
+
+    The folder holds the export as files with ``glucose_records`` in their names
+    and the cohort as ``cohort.csv``.  Other files there are not read.
+    """
+    use_utc(spark)
+    run = FeaturePipeline(spark, folder, clustered=True, raw=read_csv_readings(spark, folder),
+                          cohort=read_csv_cohort(spark, folder))
+    return run.splits().select(ID, S, T, V, SPLIT)
+
+
 def trim_leading_rows(spark: SparkSession, source_dir: str, k: int = 2) -> DataFrame:
     """The train split without each subject's first k rows, written as a new train table."""
     splits = FeaturePipeline(spark, source_dir, clustered=True).splits()

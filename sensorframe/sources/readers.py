@@ -6,11 +6,16 @@ can prune the 25 export columns down to the three the analysis uses.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from sensorframe.sources.schemas import (
     COHORT_SCHEMA,
     RAW_EXPORT_SCHEMA,
+    READING_COLUMNS,
     READINGS_SCHEMA,
 )
 
@@ -25,6 +30,40 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def _converted(rows: DataFrame, schema: StructType, columns: Sequence[str]) -> DataFrame:
+    """Text columns read as declared; what can't be read becomes NULL."""
+    return rows.select(*[
+        F.col(c) if schema[c].dataType == StringType() else F.col(c).try_cast(schema[c].dataType).alias(c)
+        for c in columns])
+
+
+def read_csv_text(spark: SparkSession, path: str, schema: StructType, path_glob: str | None = None) -> DataFrame:
+    """A CSV file or folder with a header, all declared columns as text.
+
+    Quoted fields may hold commas, line breaks and doubled quotes, so that one
+    task reads a file from its start to its end; an export is spread over files.
+    """
+    text = StructType([StructField(f.name, StringType()) for f in schema.fields])
+    reader = spark.read.schema(text).options(
+        header=True, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return (reader.option("pathGlobFilter", path_glob) if path_glob else reader).csv(path)
+
+
+def read_csv_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The three analysed columns of the export's CSV files in a folder.
+
+    Only these columns are converted: bad text in any other drops nothing.
+    """
+    rows = read_csv_text(spark, folder, RAW_EXPORT_SCHEMA, "*glucose_records*")
+    return _converted(rows, RAW_EXPORT_SCHEMA, READING_COLUMNS)
+
+
+def read_csv_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """The cohort file beside the export; the header of its first column, NumId, is empty."""
+    rows = read_csv_text(spark, f"{folder.rstrip('/')}/cohort.csv", COHORT_SCHEMA)
+    return _converted(rows, COHORT_SCHEMA, COHORT_SCHEMA.names)
+
+
 def read_raw_export(spark: SparkSession, path: str, fmt: str = "parquet",
                     path_glob: str | None = None) -> DataFrame:
     """Read the device export under its declared 25-column schema.
