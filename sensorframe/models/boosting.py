@@ -220,7 +220,7 @@ def fit_whole(block: Block, s: Setting, marks: tuple[int, ...]) -> Fitted:
                         grow(tree, best_splits(histogram(tree, block, g[:, c], h[:, c]), block.starts, s), s)
                 margins[:, c] += tree.value[tree.place(block.bins)]
             still = unchanged(trees)
-            if s.held_out is None:
+            if not marks:
                 rounds.append(trees)
         if r + 1 in marks:
             losses[r + 1] = held_out_loss(block, margins, s.held_out)
@@ -274,7 +274,7 @@ def fit_spread(blocks, starts: np.ndarray, settings: list[Setting], marks: tuple
         state.first()
         before.unpersist()
         for j in sorted(live):
-            if settings[j].held_out is None:
+            if not marks:
                 out[j].rounds.append([trees[j, c] for c in range(N_CLASSES)])
     state.unpersist()
     return out
@@ -326,8 +326,8 @@ def fit_models(rows: DataFrame, settings: list[Setting], n_features: int, marks:
     """Fit all ``settings`` on ``rows`` (features array, label 0 to 2, fold) and return them in order.
 
     ``marks`` are tree counts at which a model's loss on its held-out fold is
-    noted, so that one fit serves several tree counts.  Models with a held-out
-    fold return no trees.  NaN features count as missing.  Also returns the
+    noted, so that one fit serves several tree counts; such a search returns no
+    trees.  NaN features count as missing.  Also returns the
     borders of the bins, to which the trees refer.
     """
     rows = rows.select("features", F.col("label").cast("int"), F.col("fold").cast("long")).persist()

@@ -58,10 +58,13 @@ def test_rows_spread_over_tasks_give_the_same_models(spark, monkeypatch):
     x, label, fold = made_rows(200)
     rows = frame(spark, x, label, fold).repartition(3)
     settings = [Setting(3, 5, 0.3), Setting(2, 5, 0.2, 1.0, 0.4, 0.0, held_out=1)]
-    whole, borders = boosting.fit_models(rows, settings, 4, marks=(3, 5))
+    whole, borders = boosting.fit_models(rows, settings, 4)
+    spread, _ = boosting.fit_models(rows, settings, 4, rows_per_task=40)
+    for pair in zip(whole, spread):
+        forests = [boosting.Forest(boosting.node_table(f, borders)) for f in pair]
+        assert np.allclose(forests[0].margins(x), forests[1].margins(x))
+    whole, _ = boosting.fit_models(rows, settings, 4, marks=(3, 5))
     spread, _ = boosting.fit_models(rows, settings, 4, marks=(3, 5), rows_per_task=40)
-    forests = [boosting.Forest(boosting.node_table(f[0], borders)) for f in (whole, spread)]
-    assert np.allclose(forests[0].margins(x), forests[1].margins(x))
     for n in (3, 5):
         assert whole[1].losses[n] == pytest.approx(spread[1].losses[n])
         assert whole[1].losses[n][1] == (fold == 1).sum()
