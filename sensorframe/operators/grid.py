@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sensorframe import spec
 from sensorframe.functions import is_valid_value
+from sensorframe.operators.sequence import index_series, lag_name
 
 TICKS_PER_BLOCK = 288
 
@@ -57,17 +58,31 @@ def fill_gaps(readings: DataFrame, keys: Sequence[str], ts: str = spec.TIME, val
     so spacing can be uneven.  Added ticks take the mean of the series' reading
     values (``round_fill`` rounds it half to even) and ``filled = 1.0``;
     readings keep their value and ``filled = 0.0``.
+
+    Each reading knows the one before it and makes the ticks between the two,
+    so that ticks are neither shuffled nor joined.  Keys and times are not NULL.
     """
     keys = list(keys)
     obs = readings.select(*keys, ts, F.col(value).cast("double").alias(value))
-    stats = obs.groupBy(*keys).agg(
-        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.avg(value).alias("_mean"))
+    stats = obs.groupBy(*keys).agg(F.min(ts).alias("_first"), F.avg(value).alias("_mean"))
     if round_fill:
         stats = stats.withColumn("_mean", F.bround("_mean", 0))
-    ticks = explode_ticks(stats, keys, "_first", "_last", step_minutes, ts).select(*keys, ts, "_mean")
-    missing = ticks.join(obs.select(*keys, ts), [*keys, ts], "left_anti")
-    return obs.withColumn(filled, F.lit(0.0).cast("float")).unionByName(
-        missing.select(*keys, ts, F.col("_mean").alias(value), F.lit(1.0).cast("float").alias(filled)))
+    step, block = F.lit(_micros(step_minutes)), F.lit(TICKS_PER_BLOCK)
+    rows = index_series(obs, keys, ts, lags=[ts], k=1, group_stats=stats)
+    first = F.unix_micros("_first")
+    after = F.floor((F.unix_micros(lag_name(ts, 1)) - first) / step) + 1
+    until = F.ceil((F.unix_micros(ts) - first) / step) - 1
+    rows = rows.withColumn("_from", after).withColumn("_to", until)
+    # Block 0 is the reading itself; the ticks of a long gap come in several blocks.
+    blocks = F.ceil(F.greatest(F.coalesce(F.col("_to") - F.col("_from") + 1, F.lit(0)), F.lit(0)) / block)
+    rows = rows.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), blocks)))
+    start = F.col("_from") + (F.col("_block") - 1) * block
+    ticks = F.sequence(start, F.least(start + block - 1, F.col("_to")))
+    is_tick = F.col("_k").isNotNull()
+    return rows.withColumn("_k", F.explode(
+        F.when(F.col("_block") == 0, F.array(F.lit(None).cast("long"))).otherwise(ticks))).select(
+        *keys, F.when(is_tick, F.timestamp_micros(first + F.col("_k") * step)).otherwise(F.col(ts)).alias(ts),
+        F.when(is_tick, F.col("_mean")).otherwise(F.col(value)).alias(value), is_tick.cast("float").alias(filled))
 
 
 def bucket_start(ts: str, step_minutes: int) -> Column:
