@@ -147,5 +147,12 @@ def chunk_summary_sign_target(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def night_variability_by_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Night-time Poincare variability per subject, split and month of the filled series."""
-    return night_poincare(FeaturePipeline(spark, source_dir).filled(), [ID, SPLIT], T, V)
+    """Night-time Poincare variability per subject, split and month of the filled series.
+
+    Filled nights are constant: deviations below 0.00001 are rounding noise and count as 0.
+    """
+    found = night_poincare(FeaturePipeline(spark, source_dir).filled(), [ID, SPLIT], T, V)
+    short, long_ = (F.when(F.col(c) < 1e-5, 0.0).otherwise(F.col(c)) for c in ("SleepSDShort", "SleepSDLong"))
+    ratio = F.when(F.col("SleepSDLong") >= 1e-5, short / long_).when(F.col("SleepSDLong").isNotNull(), 0.0)
+    return found.select(ID, SPLIT, "Date", short.alias("SleepSDShort"), long_.alias("SleepSDLong"),
+                        ratio.alias("SleepSDRatio"))
