@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from sensorframe import spec
 from sensorframe.functions import quantile_index
+from sensorframe.session import run_dir
+from sensorframe.sources import sinks
 
 
 def value_histogram(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -38,7 +40,10 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     """The sorted value at 0-based index ``round_half_even(q * (n - 1))`` per key.
 
     One row per key with ``count_name`` and one column per named quantile.
+    Without keys, the values are ordered in many tasks.
     """
+    if not keys:
+        return _population_quantiles(df, value, quantiles, count_name)
     hist = value_histogram(df, keys, value)
     aggs = [
         F.min(F.when(F.col("_below") + F.col("_c") > quantile_index(q, "_n"), F.col(value)))
@@ -48,6 +53,36 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     return hist.groupBy(*keys).agg(F.max("_n").cast("long").alias(count_name), *aggs)
 
 
+def _population_quantiles(df: DataFrame, value: str, quantiles: dict[str, float], count_name: str) -> DataFrame:
+    """Exact quantiles of all rows together, in one row.
+
+    The value counts are stored in ranges of values.  The sizes of the ranges
+    tell in which one a quantile lies, and only there are the counts added up.
+    """
+    hist = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
+    ranged = hist.repartitionByRange(value).withColumn("_range", F.spark_partition_id())
+    stored = sinks.stage(ranged, run_dir(df.sparkSession, "value-ranges"))
+    # One row per range, so no more than there are shuffle partitions.
+    sizes = sorted(tuple(r) for r in stored.groupBy("_range").agg(F.sum("_c")).collect())
+    n = sum(size for _, size in sizes)
+    places = {}
+    for name, q in quantiles.items():
+        left = round(q * (n - 1))
+        for number, size in sizes:
+            if left < size:
+                places[name] = (number, left)
+                break
+            left -= size
+    upto = F.sum("_c").over(Window.partitionBy("_range").orderBy(value))
+    near = stored.where(F.col("_range").isin([number for number, _ in places.values()])).withColumn("_upto", upto)
+    aggs = []
+    for name in quantiles:
+        number, place = places.get(name, (-1, 0))
+        found = F.when((F.col("_range") == number) & (F.col("_upto") > place), F.col(value))
+        aggs.append(F.min(found).cast("double").alias(name))
+    return near.agg(F.lit(n).cast("long").alias(count_name), *aggs)
+
+
 def personal_range(df: DataFrame, keys: Sequence[str] = (spec.SUBJECT,), value: str = spec.VALUE,
                    lower_limit: float = spec.LOWER_LIMIT, upper_limit: float = spec.UPPER_LIMIT,
                    count_name: str = "n_readings") -> DataFrame:

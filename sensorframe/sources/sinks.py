@@ -73,9 +73,8 @@ def new_version(root: str) -> str:
 
 def latest_complete(spark: SparkSession, root: str, marker: str = "") -> str | None:
     """The newest version folder under ``root`` whose completion marker exists."""
-    done = [v for v in list_dirs(spark, root) if v.rsplit("/", 1)[-1].startswith("v-")
-            and is_complete(spark, f"{v}/{marker}" if marker else v)]
-    return done[-1] if done else None
+    return next((v for v in reversed(list_dirs(spark, root)) if v.rsplit("/", 1)[-1].startswith("v-")
+                 and is_complete(spark, f"{v}/{marker}" if marker else v)), None)
 
 
 def materialize(spark: SparkSession, root: str, build: Callable[[], DataFrame],

@@ -43,7 +43,7 @@ def start_ingest_stream(spark: SparkSession, source: str, table: str, checkpoint
     raw = reader.parquet(source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        logged_table.write_slice(minute_readings(batch), table, batch_id)
+        logged_table.write_slice(minute_readings(batch), table, batch_id, merge_minutes)
 
     writer = raw.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

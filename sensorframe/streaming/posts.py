@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from sensorframe import spec
 from sensorframe.operators import store as store_ops
 from sensorframe.sources.schemas import POSTS_SCHEMA
-from sensorframe.sources.sinks import path_exists
 from sensorframe.streaming import logged_table
 
 WINNER_SCHEMA = T.StructType([
@@ -48,7 +47,7 @@ def start_posts_stream(spark: SparkSession, source: str, out: str, checkpoint: s
             logged_table.write_slice(checked.where(~F.col("accepted")).drop("accepted"),
                                      f"{out}/quarantine", batch_id)
             logged_table.write_slice(store_ops.winning_posts(checked.where(F.col("accepted"))),
-                                     f"{out}/winners", batch_id)
+                                     f"{out}/winners", batch_id, store_ops.winning_posts)
         finally:
             checked.unpersist()
 
@@ -66,9 +65,5 @@ def current_store(spark: SparkSession, store: DataFrame, out: str) -> DataFrame:
 
 def quarantined(spark: SparkSession, out: str) -> DataFrame:
     """The rejected requests with their reason, one committed attempt per batch."""
-    table = f"{out}/quarantine"
-    paths = logged_table.slice_paths(spark, table) if path_exists(spark, table) else []
-    if not paths:
-        empty = T.StructType([*POSTS_SCHEMA.fields, T.StructField("reject_reason", T.StringType())])
-        return spark.createDataFrame([], empty)
-    return spark.read.parquet(*paths)
+    schema = T.StructType([*POSTS_SCHEMA.fields, T.StructField("reject_reason", T.StringType())])
+    return logged_table.read_slices(spark, f"{out}/quarantine", schema)
