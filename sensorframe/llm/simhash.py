@@ -1,9 +1,10 @@
 """SimHash fingerprints and the groups of texts whose fingerprints nearly agree.
 
-Fingerprints that agree in two of a few blocks of bits are candidates.  A table
-of Hamming distances to reference fingerprints discards most of them: two
-fingerprints at distance d differ by at most d in their distance to any third.
-Survivors are compared bit by bit.
+Two fingerprints at distance d differ by at most d in their distance to any third.
+So a table of Hamming distances to reference fingerprints decides which ones meet:
+among those that agree in two of a few blocks of bits, sorted by their distance to
+the first reference, each meets only those within the limit.  The other references
+discard most of these pairs, and the survivors are compared bit by bit.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -140,27 +141,40 @@ def _between(crowded: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
+def meetings(keyed: DataFrame, max_distance: int) -> DataFrame:
+    """(fp, pivots, other, other_pivots): pairs of a key as close to the first reference as near ones are.
+
+    ``keyed`` has columns key, fp and pivots, and at most CROWD rows a key.  Pairs at
+    equal distance to the reference come in both orders.
+    """
+    within = Window.partitionBy("key").orderBy(F.col("pivots")[0].cast("int")).rangeBetween(0, max_distance)
+    others = F.collect_list(F.struct("fp", "pivots")).over(within)
+    return (
+        keyed.select("fp", "pivots", others.alias("others"))
+        .select("fp", "pivots", F.explode("others").alias("o"))
+        .select("fp", "pivots", F.col("o.fp").alias("other"), F.col("o.pivots").alias("other_pivots"))
+        .filter("fp != other")
+    )
+
+
 def near_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Links (a, b), a > b, whose components are those of all near pairs.
 
     ``fingerprints`` has one row for each distinct value, in column fp.
     """
-    pivots = F.array(*(_distance(F.col("fp"), F.lit(_signed(r))) for r in REFERENCES))
+    pivots = F.array(*(_distance(F.col("fp"), F.lit(_signed(r))).cast("tinyint") for r in REFERENCES))
     keyed = (
         fingerprints.select("fp", pivots.alias("pivots"))
         .select("fp", "pivots", F.explode(_block_keys(F.col("fp"), max_distance)).alias("key"))
     )
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     met = keyed.join(shared, "key")
-    few = met.filter(F.col("n") <= CROWD)
     apart = F.array_max(F.zip_with("pivots", "other_pivots", lambda x, y: F.abs(x - y)))
     direct = (
-        few.select("key", F.col("fp").alias("a"), "pivots")
-        .join(few.select("key", F.col("fp").alias("b"), F.col("pivots").alias("other_pivots")), "key")
-        .filter("a > b")
+        meetings(met.filter(F.col("n") <= CROWD), max_distance)
         .filter(apart <= max_distance)
-        .filter(_distance(F.col("a"), F.col("b")) <= max_distance)
-        .select("a", "b")
+        .filter(_distance(F.col("fp"), F.col("other")) <= max_distance)
+        .select(F.greatest("fp", "other").alias("a"), F.least("fp", "other").alias("b"))
     )
     crowded = met.filter(F.col("n") > CROWD).select("fp").distinct()
     return direct.unionByName(_between(crowded, max_distance))

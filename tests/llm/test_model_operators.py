@@ -100,6 +100,17 @@ def test_components_of_a_long_chain(spark):
     assert {r["node"]: r["component"] for r in found.collect()} == plain_components(nodes, pairs)
 
 
+def test_distances_to_a_reference_keep_far_fingerprints_from_meeting(spark):
+    rng = random.Random(4)
+    values = [rng.getrandbits(62) for _ in range(60)]
+    distance = F.bit_count(F.col("fp").bitwiseXOR(F.lit(simhash._signed(simhash.REFERENCES[0]))))
+    keyed = spark.createDataFrame([(1, v) for v in values], "key int, fp long").withColumn("pivots", F.array(distance))
+    met = {frozenset(r) for r in simhash.meetings(keyed, 2).select("fp", "other").collect()}
+    place = {v: (v ^ simhash.REFERENCES[0]).bit_count() for v in values}
+    assert met == {frozenset((a, b)) for a in values for b in values if a < b and abs(place[a] - place[b]) <= 2}
+    assert len(met) < 60 * 59 / 2 * 0.6
+
+
 def test_near_duplicates_of_texts(spark):
     text = " ".join(f"word{i}" for i in range(400))
     rows = [(5, text, 1), (3, text.upper(), 1), (9, "other words stand here", 1), (4, None, 1), (2, "", 1), (2, "", 1)]
