@@ -8,6 +8,7 @@ lies within the same scope, a stretch of characters around it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +38,8 @@ KINDS = [*STRONG, *WEAK]
 # What each kind is a part of a credential as.
 ROLES = {"assign": "secret", "access": "identifier", "hex": "secret", "bare": "secret", "endpoint": "endpoint"}
 SCOPE = 400
+# Matches whose places are added up together.
+BLOCK = 128
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -44,7 +47,8 @@ def _spans(text: Column, kind: str) -> Column:
     """Start, kind and end of each match, in characters; the end is exclusive.
 
     The pieces between the matches and the matches, laid end to end, give the
-    places.
+    places.  They are added up in blocks, so that the work grows with the matches
+    and not with their square.
     """
     pattern, group, least = {**STRONG, **WEAK}[kind]
     matches = F.zip_with(
@@ -68,9 +72,25 @@ def _spans(text: Column, kind: str) -> Column:
         return F.struct(end.alias("at"), found.otherwise(state["spans"]).alias("spans"))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(lengths, start, step, lambda s: s["spans"])).otherwise(
-        F.array().cast(SPANS)
-    )
+
+    def blocks(pieces: Column) -> Column:
+        last = F.floor((F.size(pieces) - 1) / BLOCK).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.aggregate(
+            F.slice(pieces, i * BLOCK + 1, F.lit(BLOCK)), start, step))
+
+    def joined(found: Column) -> Column:
+        starts = F.aggregate(found, F.array(F.lit(0)), lambda at, block: F.concat(
+            at, F.array(F.element_at(at, -1) + block["at"])))
+        return F.flatten(F.zip_with(found, F.slice(starts, F.lit(1), F.size(found)), lambda block, at: F.transform(
+            block["spans"], lambda s: F.struct((s["start"] + at).alias("start"), s["kind"].alias("kind"),
+                                               (s["end"] + at).alias("end")))))
+
+    return F.when(text.rlike(pattern), _once(_once(lengths, blocks), joined)).otherwise(F.array().cast(SPANS))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that it names several times but that is computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def find_parts(
