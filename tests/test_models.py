@@ -153,6 +153,15 @@ def test_three_probabilities_when_a_class_is_absent(feature_table, name):
     assert [r[0] for r in pred.select(F.size("probability")).distinct().collect()] == [3]
 
 
+@pytest.mark.parametrize("name", tr.ALTERNATIVES)
+def test_alternatives_beat_the_most_common_class(feature_table, name):
+    fit, test = (tr.with_label(rows(feature_table), "classification") for rows in (tr.fit_rows, tr.test_rows))
+    pred = tr.score(tr.fit_model(fit, name, "classification"), test, "classification").toPandas()
+    assert len(pred) == test.count()
+    assert set(pred["prediction"]) <= set(pred["label"])
+    assert (pred["prediction"] == pred["label"]).mean() > pred["label"].value_counts(normalize=True).max()
+
+
 def test_grid_search_over_rows_without_a_change(spark, feature_table, monkeypatch):
     """Every point of the grid is a fit of its own, and the shorter tree count scores as its own fit."""
     monkeypatch.setattr(tr, "GRID_DEPTHS", [2])
