@@ -83,3 +83,21 @@ def test_missing_values_take_the_better_side(spark):
     (fitted,), borders = boosting.fit_models(frame(spark, x, label, label), [Setting(2, 20, 0.3)], 1)
     found = boosting.Forest(boosting.node_table(fitted, borders)).margins(x).argmax(axis=1)
     assert (found == label).all()
+
+
+def test_sums_of_spread_rows_are_exact(spark):
+    """Deep trees end in many equal gains, which the order of rows must not decide."""
+    x, label, fold = made_rows(600, gaps=0.1)
+    rows, setting = frame(spark, x, label, fold), Setting(7, 4, 0.3, held_out=0)
+    (whole,), borders = boosting.fit_models(rows, [setting], 4)
+    (spread,), _ = boosting.fit_models(rows.repartition(5), [setting], 4, rows_per_task=100)
+    assert boosting.node_table(whole, borders).equals(boosting.node_table(spread, borders))
+
+
+def test_tens_of_thousands_of_rows_take_few_jobs(spark):
+    rows = spark.range(25_000).selectExpr("array(rand(1), rand(2)) features", "int(id % 3) label", "0 fold")
+    sc = spark.sparkContext
+    sc.setJobGroup("few-jobs", "")
+    boosting.fit_models(rows, [Setting(3, 10, 0.3)], 2)
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(sc.statusTracker().getJobIdsForGroup("few-jobs")) < 15
