@@ -101,3 +101,21 @@ def test_tens_of_thousands_of_rows_take_few_jobs(spark):
     boosting.fit_models(rows, [Setting(3, 10, 0.3)], 2)
     sc.setLocalProperty("spark.jobGroup.id", None)
     assert 0 < len(sc.statusTracker().getJobIdsForGroup("few-jobs")) < 15
+
+
+def test_features_are_added_up_together(monkeypatch):
+    """Fewer passes over the rows than features, and the same sums as one pass for each."""
+    rng = np.random.default_rng(3)
+    n, values = 5_000, [60, 50, 2, 2, 2, 40, 1]
+    x = np.stack([rng.integers(0, v, n) for v in values], axis=1).astype(float)
+    x[rng.random(x.shape) < 0.1] = np.nan
+    block = boosting.to_block(x, np.zeros(n), np.zeros(n), [np.arange(v, dtype=float) for v in values])
+    slot, (g, h) = rng.integers(-1, 2, n), rng.integers(-99, 99, (2, n)) * boosting.GRAIN
+    expected = np.zeros((2, 2, block.starts[-1]))
+    for f, start in enumerate(block.starts[:-1]):
+        for sums, weights in zip(expected, (g, h)):
+            np.add.at(sums, (slot[slot >= 0], start + block.bins[f, slot >= 0]), weights[slot >= 0])
+    passes, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *args: passes.append(1) or bincount(*args))
+    assert (boosting.histogram(block, slot, 2, g, h) == expected).all()
+    assert len(passes) < 2 * len(values)
