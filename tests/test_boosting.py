@@ -119,3 +119,22 @@ def test_features_are_added_up_together(monkeypatch):
     monkeypatch.setattr(np, "bincount", lambda *args: passes.append(1) or bincount(*args))
     assert (boosting.histogram(block, slot, 2, g, h) == expected).all()
     assert len(passes) < 2 * len(values)
+
+
+@pytest.mark.parametrize("slots", [1, 32])
+def test_a_pass_over_the_rows_needs_few_sums(monkeypatch, slots):
+    """Wide features get sums of their own, however many rows there are for each node."""
+    rng = np.random.default_rng(4)
+    x = rng.integers(0, 62, (30_000, 3)).astype(float)
+    block = boosting.to_block(x, np.zeros(len(x)), np.zeros(len(x)), [np.arange(62.0)] * 3)
+    sizes, bincount = [], np.bincount
+
+    def counted(*args):
+        sizes.append(len(found := bincount(*args)))
+        return found
+
+    monkeypatch.setattr(np, "bincount", counted)
+    ones = np.ones(len(x))
+    sums = boosting.histogram(block, rng.integers(0, slots, len(x)), slots, ones, ones)
+    assert sums.sum() == 2 * x.size
+    assert max(sizes) <= 64 * slots
