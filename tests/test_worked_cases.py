@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,6 +150,22 @@ def test_entropies():
     assert sample_entropy(list(range(12))) is None
 
 
+def test_sample_entropy_compares_values_once():
+    """It equals a count over all pairs of windows, and a chunk takes one matrix of distances."""
+    rng = np.random.default_rng(5)
+    for n in (12, 40, 288):
+        x = np.round(120 + np.cumsum(rng.normal(0, 3, n)))
+        near = [[(np.abs(x[i:i + m] - x[j:j + m]) <= 0.2 * x.std()).all() for i in range(n - 4) for j in range(i)]
+                for m in (4, 5)]
+        b, a = map(sum, near)
+        assert sample_entropy(x) == (pytest.approx(np.log(b / a)) if a else None)
+    tracemalloc.start()
+    sample_entropy(x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * x.size ** 2 * x.itemsize
+
+
 def test_entropies_in_spark(spark):
     x = [1, 2, 3, 4] * 3 + [9, 2, 3, 4]
     out = chunks.chunk_features(series(spark, x), ["PatientId"]).first()
